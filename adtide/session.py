@@ -85,3 +85,14 @@ def nullable(t: T.DataType) -> T.DataType:
     if isinstance(t, T.MapType):
         return T.MapType(nullable(t.keyType), nullable(t.valueType), True)
     return t
+
+
+def ship_by_value(module) -> None:
+    """Serialise a module's functions by value, so Python workers need not import it.
+
+    Used for the few Arrow-batch helpers that run inside tasks; the executors then
+    need only PySpark and PyArrow, not this package.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
