@@ -28,6 +28,8 @@ def spread(pages: DataFrame) -> DataFrame:
     large files of pages would otherwise be decoded by a few tasks. Inputs that
     already have enough splits are left as they are.
     """
+    if pages.isStreaming:
+        return pages
     want = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < want:
         return pages.repartition(want)
