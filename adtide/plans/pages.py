@@ -11,6 +11,7 @@ from adtide.functions import stats as ST
 from adtide.functions import variant as V
 from adtide.functions.names import column_name
 from adtide.functions.time import parse_instant
+from adtide.operators.chains import chain_ends
 from adtide.plans import load as LD
 from adtide.schemas import DATETIME_MEMBERS, ENTITY_STREAMS, REPORT_STREAMS, STREAMS
 from adtide.session import read_table, run_dir, ship_by_value, use_utc, write_parquet
@@ -253,3 +254,8 @@ def next_page_token(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select(*keys, "body_ok", "next_token",
                          (F.col("next_token").isNotNull() & F.col("_t").isNull())
                          .alias("dangling"))
+
+
+def page_chain_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request chain reassembled by following next tokens, with how it ends."""
+    return chain_ends(next_tokens(_pages(spark, folder)))

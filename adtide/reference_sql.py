@@ -1,22 +1,24 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, for tests.
 
-Each query's SQL sits in a ``.sql`` file beside the code of the query, named for
-what it computes; this module collects them by query name. The SQL reads the input
-tables as views named after them.
+Each file in ``adtide/plans/sql`` is named after the query whose result it states
+and reads the input tables as views named after them.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-# Query name → (package holding the file, file name).
-SQL_FILES: dict[str, tuple[str, str]] = {}
+_FOLDER = resources.files("adtide.plans").joinpath("sql")
+
+
+def names() -> list[str]:
+    """Queries that have reference SQL."""
+    return sorted(p.name[:-4] for p in _FOLDER.iterdir() if p.name.endswith(".sql"))
 
 
 def sql(name: str) -> str:
-    package, file = SQL_FILES[name]
-    return resources.files(package).joinpath(file).read_text()
+    return _FOLDER.joinpath(f"{name}.sql").read_text()
 
 
 def all_queries() -> dict[str, str]:
-    return {name: sql(name) for name in SQL_FILES}
+    return {name: sql(name) for name in names()}
