@@ -43,9 +43,9 @@ def classify_events(events: DataFrame) -> DataFrame:
 
 def clean_events(events: DataFrame) -> DataFrame:
     """Usable events with the normalised type; copies are not yet removed."""
-    typ = normalized_type(events["event_type"])
-    return (events.where(typ.isin(*EVENT_TYPES) & events["ad_id"].isNotNull())
-            .select(*[typ.alias(c) if c == "event_type" else events[c] for c in EVENT_COLUMNS]))
+    typed = events.select(*[normalized_type(events[c]).alias(c) if c == "event_type"
+                            else events[c] for c in EVENT_COLUMNS])
+    return typed.where(F.col("event_type").isin(*EVENT_TYPES) & F.col("ad_id").isNotNull())
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
