@@ -19,6 +19,7 @@ from adtide.operators.entities import latest_by_key
 from adtide.operators.events import clean_events, counted_events, dedupe_events, filter_report_range
 from adtide.operators.metrics import ratio, user_facts
 from adtide.operators.reports import ad_to_ad_set, ad_to_campaign
+from adtide.session import shared_dir
 from adtide.vocab import FUNNEL_STAGES
 
 # Sketch size: 2^14 registers, about 0.8% standard error, far inside an 8% allowance.
@@ -230,16 +231,62 @@ TOUCH_TYPES = ("IMPRESSION", "CLICK")
 _TOUCH_TYPE = "struct<t:bigint,id:bigint,type:string,ad:string>"
 
 
+def last_touch_before(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Conversion rows of ``stream`` with ``_found``: the key's latest touch at or before them.
+
+    ``stream`` holds touches (``_conv`` 0, ``_touch`` set) and conversions (``_conv`` 1)
+    with a time ``_t`` and an id ``_id``. The rows are range-partitioned on (key, time,
+    kind, id), so a key with a great many rows spreads over several partitions rather
+    than landing in one task. Inside a partition a running window per key finds the
+    latest touch; a key that starts a partition may continue one from earlier
+    partitions, which a table with one row per partition carries across.
+
+    The partitioned stream is checkpointed once, so every branch below sees the same
+    partition of each row (a re-run range exchange may draw other bounds) and a lost
+    executor does not re-run the upstream joins.
+    """
+    order = ["_t", "_conv", "_id"]
+    shared_dir(stream.sparkSession)
+    ranged = (stream.repartitionByRange(*key, *order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    upto = Window.partitionBy("_pid", *key).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    scanned = ranged.withColumn("_same", F.last("_touch", ignorenulls=True).over(upto))
+    this_key = F.struct(*key)
+    # One row per partition: its first and last key, and the last key's latest touch.
+    bounds = ranged.groupBy("_pid").agg(F.min(this_key).alias("_first"),
+                                        F.max(this_key).alias("_last"))
+    tails = (ranged.where(F.col("_touch").isNotNull())
+             .join(F.broadcast(bounds.select("_pid", "_last")), "_pid")
+             .where(this_key == F.col("_last"))
+             .groupBy("_pid").agg(F.max("_touch").alias("_tail")))
+    summary = bounds.join(tails, "_pid", "left")
+    # Partitions ending on the same key are adjacent; the running latest touch over them
+    # is what that key carries into the next partition.
+    same_last = Window.partitionBy("_last").orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    by_pid = Window.partitionBy(F.lit(0)).orderBy("_pid")
+    carry = (summary.withColumn("_out", F.last("_tail", ignorenulls=True).over(same_last))
+             .withColumn("_prev_last", F.lag("_last").over(by_pid))
+             .withColumn("_prev_out", F.lag("_out").over(by_pid))
+             .select("_pid", "_first",
+                     F.when(F.col("_prev_last") == F.col("_first"), F.col("_prev_out"))
+                     .alias("_carry")))
+    convs = scanned.where(F.col("_conv") == 1).join(F.broadcast(carry), "_pid", "left")
+    found = F.coalesce(F.col("_same"), F.when(this_key == F.col("_first"), F.col("_carry")))
+    return convs.withColumn("_found", found).drop("_same", "_first", "_carry", "_pid")
+
+
 def attributed_conversions(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,
                            start: _dt.date, end: _dt.date) -> DataFrame:
     """Last-touch attribution of conversions to earlier impressions or clicks.
 
     A conversion (an event type named in its ad set's conversion events) is credited
     to the latest impression or click of the same user on any ad of the same ad set
-    at or before it and within that type's window. The as-of lookup runs per (ad set,
-    user, time bucket) with buckets as wide as the ad set's longest window: the last
-    touch in the conversion's own bucket, else the previous bucket's last touch, which
-    is a one-row lookup, so no group pairs touches with conversions.
+    at or before it, when that touch lies within the type's window. Ties in time go
+    to the touch with the larger event id. The as-of lookup is a sorted scan (see
+    ``last_touch_before``), so no group pairs touches with conversions and a hot user
+    is split over many tasks.
     """
     counted = counted_events(events, start, end).where(F.col("user_id").isNotNull())
     mapped = counted.join(ad_to_ad_set(ads, ad_sets), "ad_id")
@@ -250,44 +297,26 @@ def attributed_conversions(events: DataFrame, ads: DataFrame, ad_sets: DataFrame
         F.col("ce.window_duration_ms").alias("window_ms")).where(
         F.col("event_type").isNotNull() & (F.col("window_ms") > 0))
     windows = windows.groupBy("ad_set_id", "event_type").agg(F.max("window_ms").alias("window_ms"))
-    width = windows.groupBy("ad_set_id").agg((F.max("window_ms") * 1000).alias("_w"))
     ts_us = F.unix_micros(F.col("ts"))
-    bucketed = mapped.join(width, "ad_set_id").withColumn("_b", F.floor(ts_us / F.col("_w")))
-    touches = bucketed.where(F.col("event_type").isin(*TOUCH_TYPES))
-    convs = bucketed.join(windows, ["ad_set_id", "event_type"])
-    touch_rec = F.struct(ts_us.alias("t"), F.col("event_id").alias("id"),
-                         F.col("event_type").alias("type"), F.col("ad_id").alias("ad"))
-    # Last touch per (ad set, user, bucket): one row per bucket, merged map-side.
-    last_in_bucket = touches.groupBy("ad_set_id", "user_id", "_b").agg(
-        F.max(touch_rec).alias("_last"))
-    # Last touch at or before each conversion inside its own bucket.
-    key = ["ad_set_id", "user_id", "_b"]
-    stream = touches.select(*key, touch_rec.alias("_touch"), ts_us.alias("_t"),
-                            F.lit(0).alias("_conv"), F.lit(None).cast("long").alias("event_id"),
-                            F.lit(None).cast("string").alias("event_type"),
-                            F.lit(None).cast("string").alias("ad_id"),
-                            F.lit(None).cast("long").alias("window_ms"),
-                            F.lit(None).cast("timestamp").alias("ts")).unionByName(
-        convs.select(*key, F.lit(None).cast(_TOUCH_TYPE).alias("_touch"),
-                     ts_us.alias("_t"), F.lit(1).alias("_conv"), "event_id", "event_type", "ad_id",
-                     "window_ms", "ts"))
-    order = Window.partitionBy(*key).orderBy("_t", "_conv").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    within = stream.withColumn("_same", F.last("_touch", ignorenulls=True).over(order)) \
-        .where(F.col("_conv") == 1)
-    prev = last_in_bucket.select("ad_set_id", "user_id", (F.col("_b") + 1).alias("_b"),
-                                 F.col("_last").alias("_prev"))
-    joined = within.join(prev, key, "left")
-    touch = F.coalesce(F.col("_same"), F.col("_prev"))
-    resolved = joined.withColumn("_touch", touch).where(
-        F.col("_touch").isNotNull()
-        & (F.col("_t") - F.col("_touch.t") <= F.col("window_ms") * 1000))
+    key = ["ad_set_id", "user_id"]
+    touches = mapped.where(F.col("event_type").isin(*TOUCH_TYPES)).select(
+        *key, ts_us.alias("_t"), F.lit(0).alias("_conv"), F.col("event_id").alias("_id"),
+        F.struct(ts_us.alias("t"), F.col("event_id").alias("id"), F.col("event_type").alias("type"),
+                 F.col("ad_id").alias("ad")).alias("_touch"),
+        F.lit(None).cast("string").alias("event_type"), F.lit(None).cast("string").alias("ad_id"),
+        F.lit(None).cast("long").alias("window_ms"), F.lit(None).cast("timestamp").alias("ts"))
+    convs = mapped.join(windows, ["ad_set_id", "event_type"]).select(
+        *key, ts_us.alias("_t"), F.lit(1).alias("_conv"), F.col("event_id").alias("_id"),
+        F.lit(None).cast(_TOUCH_TYPE).alias("_touch"), "event_type", "ad_id", "window_ms", "ts")
+    found = last_touch_before(touches.unionByName(convs), key)
+    resolved = found.where(F.col("_found").isNotNull()
+                           & (F.col("_t") - F.col("_found.t") <= F.col("window_ms") * 1000))
     return resolved.select(
-        F.col("event_id").alias("conversion_event_id"), F.col("event_type").alias("conversion_type"),
-        F.col("ts").alias("conversion_ts"), "user_id", "ad_set_id",
-        F.col("ad_id").alias("conversion_ad_id"), F.col("_touch.id").alias("touch_event_id"),
-        F.col("_touch.type").alias("touch_type"), F.col("_touch.ad").alias("touch_ad_id"),
-        F.timestamp_micros(F.col("_touch.t")).alias("touch_ts"),
-        ((F.col("_t") - F.col("_touch.t")) / 1000).cast("long").alias("lag_ms"),
+        F.col("_id").alias("conversion_event_id"), F.col("event_type").alias("conversion_type"),
+        F.col("ts").alias("conversion_ts"), F.col("user_id").alias("user_id"),
+        F.col("ad_set_id").alias("ad_set_id"),
+        F.col("ad_id").alias("conversion_ad_id"), F.col("_found.id").alias("touch_event_id"),
+        F.col("_found.type").alias("touch_type"), F.col("_found.ad").alias("touch_ad_id"),
+        F.timestamp_micros(F.col("_found.t")).alias("touch_ts"),
+        ((F.col("_t") - F.col("_found.t")) / 1000).cast("long").alias("lag_ms"),
         F.col("window_ms").cast("long"))
-
