@@ -26,6 +26,10 @@ JOBS = {
     "order_by_replication_key": entities.order_by_replication_key,
     "budget_currency_mismatch": entities.budget_currency_mismatch,
     "stream_map": entities.stream_map,
+    "account_daily_spend": reports.account_daily_spend,
+    "conversion_funnel": analytics.conversion_funnel,
+    "video_completion_rates": analytics.video_completion_rates,
+    "budget_overspend_days": analytics.budget_overspend_days,
 }
 
 
