@@ -30,6 +30,9 @@ JOBS = {
     "conversion_funnel": analytics.conversion_funnel,
     "video_completion_rates": analytics.video_completion_rates,
     "budget_overspend_days": analytics.budget_overspend_days,
+    "ingest_ad_events": reports.ingest_ad_events,
+    "incremental_bookmark": entities.incremental_bookmark,
+    "ad_set_targeting_long": entities.ad_set_targeting_long,
 }
 
 
