@@ -37,9 +37,17 @@ def ad_to_ad_set(ads: DataFrame, ad_sets: DataFrame) -> DataFrame:
 
 
 def ad_to_campaign(ads: DataFrame, ad_sets: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """(ad_id, campaign_id) for ads whose whole chain to a listed campaign holds."""
-    return (join_hierarchy(ads, ad_sets, campaigns)
-            .where(F.col("campaign_id").isNotNull()).select("ad_id", "campaign_id"))
+    """(ad_id, campaign_id) for ads whose whole chain to a listed campaign holds.
+
+    The same links as ``join_hierarchy``, reading only the id and parent columns, so
+    the scans and the latest-record aggregations carry nothing else.
+    """
+    ad = latest_by_key(ads.select("id", "ad_set_id", "_fetched_at"))
+    ad_set = latest_by_key(ad_sets.select("id", "campaign_id", "_fetched_at")).select(
+        F.col("id").alias("ad_set_id"), "campaign_id")
+    listed = campaigns.select(F.col("id").alias("campaign_id"))
+    return (ad.join(ad_set, "ad_set_id").join(listed, "campaign_id", "left_semi")
+            .select(F.col("id").alias("ad_id"), "campaign_id"))
 
 
 def grain_rollup(facts: DataFrame, mapping: DataFrame | None, entity: str) -> DataFrame:
