@@ -190,8 +190,16 @@ def quarantine_summary(spark: SparkSession, folder: str, out_root: str | None =
 
 def parse_exact_decimal(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric metric value of report pages: literal text, exact value, overflow."""
-    pages = _pages(spark, folder).where(F.col("stream").isin(*REPORT_STREAMS))
-    readable = pages.where(F.try_parse_json(F.col("body")).isNotNull()).select(
+    return exact_stat_values(_pages(spark, folder))
+
+
+def exact_stat_values(pages: DataFrame) -> DataFrame:
+    """Numeric ``field_value`` literals of readable report pages, as text and exact decimals.
+
+    ``overflow`` marks literals beyond the 20 integer digits a metric value may hold.
+    """
+    reports = pages.where(F.col("stream").isin(*REPORT_STREAMS))
+    readable = reports.where(F.try_parse_json(F.col("body")).isNotNull()).select(
         "account_id", "stream", "fetched_at", "page_no", "body")
     ship_by_value(literals)
     lits = readable.mapInArrow(literals.literal_batches, literals.LITERAL_SCHEMA)
