@@ -33,6 +33,8 @@ JOBS = {
     "ingest_ad_events": reports.ingest_ad_events,
     "incremental_bookmark": entities.incremental_bookmark,
     "ad_set_targeting_long": entities.ad_set_targeting_long,
+    "ad_daily_report": reports.ad_daily_report,
+    "campaign_daily_report": reports.campaign_daily_report,
 }
 
 
