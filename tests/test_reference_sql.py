@@ -35,6 +35,8 @@ JOBS = {
     "ad_set_targeting_long": entities.ad_set_targeting_long,
     "ad_daily_report": reports.ad_daily_report,
     "campaign_daily_report": reports.campaign_daily_report,
+    "ad_set_daily_report": reports.ad_set_daily_report,
+    "campaign_lifetime_totals": reports.campaign_lifetime_totals,
 }
 
 
