@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adtide import reference_sql
-from adtide.plans import analytics, entities, reports
+from adtide.plans import analytics, entities, pages, reports
 from helpers import assert_same, duck
 
 JOBS = {
@@ -37,6 +37,7 @@ JOBS = {
     "campaign_daily_report": reports.campaign_daily_report,
     "ad_set_daily_report": reports.ad_set_daily_report,
     "campaign_lifetime_totals": reports.campaign_lifetime_totals,
+    "next_page_token": pages.next_page_token,
 }
 
 
