@@ -91,7 +91,7 @@ def filter_report_entities(spark: SparkSession, folder: str, entity_type: str =
     rows = _both_scans(_pages(spark, folder)).where(F.col("entity_type") == entity_type)
     if entity_ids is not None:
         ids = sorted(set(entity_ids))
-        rows = rows.where(F.col("entity_id").isin(*ids)) if ids else rows.limit(0)
+        rows = rows.where(F.col("entity_id").isin(*ids) if ids else F.lit(False))
     return rows
 
 

@@ -38,6 +38,7 @@ JOBS = {
     "ad_set_daily_report": reports.ad_set_daily_report,
     "campaign_lifetime_totals": reports.campaign_lifetime_totals,
     "next_page_token": pages.next_page_token,
+    "filter_accounts": pages.filter_accounts,
 }
 
 
