@@ -39,6 +39,8 @@ JOBS = {
     "campaign_lifetime_totals": reports.campaign_lifetime_totals,
     "next_page_token": pages.next_page_token,
     "filter_accounts": pages.filter_accounts,
+    "post_process": entities.post_process,
+    "entity_version_history": entities.entity_version_history,
 }
 
 
