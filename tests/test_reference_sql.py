@@ -41,6 +41,7 @@ JOBS = {
     "filter_accounts": pages.filter_accounts,
     "post_process": entities.post_process,
     "entity_version_history": entities.entity_version_history,
+    "duplicate_fetch_audit": entities.duplicate_fetch_audit,
 }
 
 
