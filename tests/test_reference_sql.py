@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from adtide import reference_sql
-from adtide.plans import analytics, entities, pages, reports
+from adtide.plans import analytics, entities, pages, reports, streaming
 from helpers import assert_same, duck
 
 JOBS = {
@@ -42,6 +42,10 @@ JOBS = {
     "post_process": entities.post_process,
     "entity_version_history": entities.entity_version_history,
     "duplicate_fetch_audit": entities.duplicate_fetch_audit,
+    "late_event_restatement": analytics.late_event_restatement,
+    "stream_ingest_events": streaming.stream_ingest_events,
+    "stream_ad_daily_report": streaming.stream_ad_daily_report,
+    "stream_campaign_daily_report": streaming.stream_campaign_daily_report,
 }
 
 
