@@ -46,6 +46,7 @@ JOBS = {
     "stream_ingest_events": streaming.stream_ingest_events,
     "stream_ad_daily_report": streaming.stream_ad_daily_report,
     "stream_campaign_daily_report": streaming.stream_campaign_daily_report,
+    "select_catalog": entities.select_catalog,
 }
 
 
