@@ -47,6 +47,7 @@ JOBS = {
     "stream_ad_daily_report": streaming.stream_ad_daily_report,
     "stream_campaign_daily_report": streaming.stream_campaign_daily_report,
     "select_catalog": entities.select_catalog,
+    "sink_jsonl": entities.sink_jsonl,
 }
 
 
