@@ -48,6 +48,7 @@ JOBS = {
     "stream_campaign_daily_report": streaming.stream_campaign_daily_report,
     "select_catalog": entities.select_catalog,
     "sink_jsonl": entities.sink_jsonl,
+    "frequency_cap_violations": analytics.frequency_cap_violations,
 }
 
 
