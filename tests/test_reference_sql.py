@@ -49,6 +49,7 @@ JOBS = {
     "select_catalog": entities.select_catalog,
     "sink_jsonl": entities.sink_jsonl,
     "frequency_cap_violations": analytics.frequency_cap_violations,
+    "attributed_conversions": analytics.attributed_conversions,
 }
 
 
