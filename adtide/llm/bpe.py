@@ -325,3 +325,4 @@ class PretokenTable(dict):
         if words:
             self.update(zip(words, self.encode([w.encode() for w in words]), strict=True))
         return list(map(self.__getitem__, found)), index, start, stop
+

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from adtide.llm import token_counts as counts
-from adtide.llm import token_files, transducer
+from adtide.llm import near_texts, token_files, transducer
 from adtide.session import read_table
 
 
@@ -35,3 +35,8 @@ def token_dataset(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     files = token_files.write_tokens(documents, vocabulary_path(), end_id=1)
     return token_files.read_digests(files, documents.schema["doc_id"].dataType.simpleString())
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, and the one document of each that is kept."""
+    return near_texts.near_duplicates(read_table(spark, folder, "documents"))

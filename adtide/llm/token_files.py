@@ -20,7 +20,6 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from adtide.llm import bpe
 from adtide.session import run_dir, write_parquet
@@ -148,14 +147,14 @@ def write_tokens(documents: DataFrame, vocabulary_path: str, end_id: int, text:
     token_type = np.dtype(np.uint16 if max(vocabulary.size - 1, end_id) < 1 << 16 else np.uint32)
 
     def batches(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = Tokenizer.from_str(vocabulary.text)
-
-        def encode(words: list[bytes]) -> list[np.ndarray]:
-            found = library.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            return [np.array(e.ids, token_type) for e in found]
-
-        table = bpe.PretokenTable(vocabulary, encode, lambda i: np.array([i], token_type),
-                                  np.zeros(0, token_type))
+        def encode(words: list[bytes]) -> list[bytes]:
+            tokens, counts = bpe.merge_symbols(vocabulary, *bpe.symbols(vocabulary, words))
+            data, width = tokens.astype(token_type).tobytes(), token_type.itemsize
+            stops = (np.cumsum(counts) * width).tolist()
+            return [data[a:b] for a, b in zip([0, *stops], stops)]
+
+        table = bpe.PretokenTable(vocabulary, encode,
+                                  lambda i: np.array([i], token_type).tobytes(), b"")
         writer, end = None, np.array([end_id], token_type)
         number = TaskContext.get().partitionId()
         name = f"part-{number:06d}-{uuid.uuid4().hex}"
@@ -166,14 +165,14 @@ def write_tokens(documents: DataFrame, vocabulary_path: str, end_id: int, text:
                                            token_type, length, rows)
             ends: list[int] = []
             for values, index, start, stop in table.batches(t.as_py() for t in part.column("text")):
-                size = np.fromiter(map(len, values), np.int64, len(values))
-                flat = np.concatenate([*values, end])
-                first = np.cumsum(size) - size
-                for a, b in zip(start.tolist(), stop.tolist(), strict=True):
-                    places = index[a:b]
-                    n = size[places]
-                    shift = first[places] - (np.cumsum(n) - n)
-                    writer.add(flat[np.repeat(shift, n) + np.arange(n.sum())])
+                size = np.fromiter(map(len, values), np.int64, len(values)) // token_type.itemsize
+                flat = np.frombuffer(b"".join(values), token_type)
+                n = size[index]
+                before = np.append(0, np.cumsum(n))
+                shift = (np.cumsum(size) - size)[index] - before[:-1]
+                ids = flat[np.repeat(shift, n) + np.arange(before[-1])]
+                for a, b in zip(before[start].tolist(), before[stop].tolist(), strict=True):
+                    writer.add(ids[a:b])
                     writer.add(end)
                     ends.append(writer.tokens)
             writer.list_documents(part.column("id"), ends)
