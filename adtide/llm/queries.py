@@ -10,9 +10,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtide.llm import token_counts as counts
-from adtide.llm import near_texts, token_files, transducer
+from adtide.llm import (
+    mixing,
+    near_texts,
+    near_vectors,
+    sharding,
+    token_files,
+    transducer,
+    vector_search,
+)
 from adtide.session import read_table
 
 
@@ -40,3 +49,28 @@ def token_dataset(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, and the one document of each that is kept."""
     return near_texts.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document go into a mix that weighs its sources 5, 2, 1, ..."""
+    return mixing.mix(read_table(spark, folder, "documents"), [5, 2, 1])
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, cut along source, language and length."""
+    documents = read_table(spark, folder, "documents")
+    found = sharding.shards(documents, {
+        "length": F.log1p("n_chars"), "language": sharding.text_order(documents["lang"]),
+        "source": sharding.text_order(documents["source"])}, 8)
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
+                        "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's group of near copies with the same label, and which one is kept."""
+    return near_vectors.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return vector_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
