@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtide.llm.components import components
+from adtide.llm.words import batches, split
 from adtide.session import run_dir, write_parquet
 
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 #: Each signature has one minimum per hash function. Each tree sorts by eight of them, and no
@@ -37,49 +37,26 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: Iterable[str | None], width: int = 5, most_chars: int = 2_000_000
-                 ) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str | None], width: int = 5) -> Iterator[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with
     fewer than ``width`` words has one shingle, all its words; one without words has none.
     """
-    held: list[bytes] = []
-    size = 0
-    for text in texts:
-        held.append((text or "").encode())
-        size += len(held[-1])
-        if size >= most_chars:
-            yield from _sets(held, width)
-            held, size = [], 0
-    yield from _sets(held, width)
+    for held in batches(texts):
+        yield from _sets([t.encode().translate(_LOWER) for t in held], width)
 
 
 def _sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
-    if not texts:
-        return
-    data = np.frombuffer(b"\n".join(texts).translate(_LOWER) + b"\n", np.uint8)
-    space = _SPACE[data]
-    first = ~space
-    first[1:] &= space[:-1]
-    starts = np.flatnonzero(first)
-    letters = np.cumsum(~space, dtype=np.int32)
-    offsets = np.append(letters[starts] - 1, letters[-1]).astype(np.int32)
-    words = pa.BinaryArray.from_buffers(
-        pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[~space])])
-    coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    hashes = hashes[coded.indices.to_numpy()]
+    distinct, index, spans = split(texts)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[index]
     weights = _constants(width)
     n = max(0, len(hashes) - width + 1)
     rolled = np.zeros(n, np.uint64)
     for k in range(width):
         rolled += hashes[k:k + n] * weights[k]
     rolled = _mixed(rolled)
-    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-    stops = np.searchsorted(starts, ends)
-    for a, b in zip(np.append(0, stops[:-1]).tolist(), stops.tolist(), strict=True):
+    for a, b in spans:
         if b - a >= width:
             yield np.unique(rolled[a:b - width + 1])
         elif b > a:

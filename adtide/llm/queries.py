@@ -17,8 +17,10 @@ from adtide.llm import (
     mixing,
     near_texts,
     near_vectors,
+    quality,
     sharding,
     token_files,
+    toxicity,
     transducer,
     vector_search,
 )
@@ -74,3 +76,20 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     return vector_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is good text, and whether to keep it."""
+    return quality.scores(read_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from two thirds of the labels.
+
+    The documents of the last third are marked as held out, so that its labels can judge the
+    scores.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    found = toxicity.scores(documents, labels.filter(~held_out))
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")

@@ -126,12 +126,12 @@ class Decoder:
 
 
 def round_trip(documents: DataFrame, vocabulary_path: str, text: str = "text",
-               id_column: str = "doc_id", keep_text: bool = False) -> DataFrame:
+               id_column: str = "doc_id", keep_ids: bool = False) -> DataFrame:
     """Encode every text and decode its tokens again.
 
     Returns ``id_column``, ``n_tokens``, ``ids_sha256`` (of the decimal ids joined by one
     space) and ``decoded_sha256`` (of the decoded text), both in lower-case hexadecimal;
-    with ``keep_text``, also ``ids`` (array of int) and ``decoded``. A null text counts as
+    with ``keep_ids``, also ``ids`` (array of int). A null text counts as
     empty. Repeated rows and null ids stay, other columns are not read, nothing is
     shuffled, and digests are fed piece by piece, so a long text needs little memory.
     """
@@ -160,18 +160,18 @@ def round_trip(documents: DataFrame, vocabulary_path: str, text: str = "text",
                     rows.append((sum(map(counts.__getitem__, places)),
                                  hashlib.sha256(all_ids.encode()).hexdigest(),
                                  hashlib.sha256(decoded.encode()).hexdigest())
-                                + ((list(map(int, all_ids.split())), decoded) if keep_text else ()))
+                                + ((np.fromstring(all_ids, np.int32, sep=" "),) if keep_ids else ()))
             columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
                 names)
 
-    kinds = [pa.int64(), pa.string(), pa.string()] + [pa.list_(pa.int32()), pa.string()] * keep_text
-    names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids", "decoded"] * keep_text
+    kinds = [pa.int64(), pa.string(), pa.string()] + [pa.list_(pa.int32())] * keep_ids
+    names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * keep_ids
     rows = documents.select(documents[id_column].alias("id"),
                             documents[text].cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     out = rows.mapInArrow(
         batches, f"id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-        + ", ids array<int>, decoded string" * keep_text)
+        + ", ids array<int>" * keep_ids)
     return out.withColumnRenamed("id", id_column)
