@@ -87,8 +87,8 @@ def posterior(votes: np.ndarray, counts: np.ndarray, share: float = 0.9, rounds:
         odds = np.full(len(votes), np.log(share / (1 - share)))
         for here in votes.T:
             prior = counts[here].sum() / 2
-            rates = [((counts * p)[here].sum() + prior * belief) / ((counts * p).sum() + 1)
-                     for p, belief in ((good, 0.1), (1 - good, 0.9))]
+            rates = [((counts * p)[here].sum() + prior * belief) / (part * counts.sum())
+                     for p, belief, part in ((good, 0.1, share), (1 - good, 0.9, 1 - share))]
             if not prior:
                 continue
             odds[here] += np.log(rates[0]) - np.log(rates[1])
