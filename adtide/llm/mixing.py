@@ -94,7 +94,10 @@ def mix(documents: DataFrame, weights: list[int], text: str = "text", id_column:
     at, cut_at = F.struct("key", "id"), F.struct("cut.key", "cut.id")
     extra = (F.when(F.col("cut").isNull(), 0).when(at < cut_at, F.col("size"))
              .when(at == cut_at, F.col("cut.part")).otherwise(0))
-    return (sized.join(plan, F.col("source").eqNullSafe(F.col("s")))
+    # One source may hold most rows: its row of the plan is repeated, so they stay spread out.
+    plan = plan.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    return (sized.join(plan, F.col("source").eqNullSafe(F.col("s"))
+                       & (F.pmod("key", F.lit(64)) == F.col("spread")))
             .select(F.col("id").alias(id_column), "size", "source_size", "target",
                     (F.col("epochs") * F.col("size") + extra).cast("long").alias("taken")))
 
