@@ -21,6 +21,27 @@ from pyspark.sql import types as T
 
 from adtide.functions.time import parse_instant
 
+# A variant holds numbers in exponent notation, or of more than 38 digits, as doubles. Such
+# literals are wrapped in an object with this one member before parsing, and keep their text.
+_LITERAL = "__number__"
+_LONG_NUMBER = (r'(?<=[{,\s])("[A-Za-z_][A-Za-z0-9_]*"\s*:\s*)'
+                r'(-?\d+(?:\.\d+)?[eE][+-]?\d+|-?(?=[\d.]{38})\d+(?:\.\d+)?)(?=\s*[,}])')
+
+
+def parse_body(body: Column) -> Column:
+    """A JSON text as a variant; null when it isn't valid JSON or more text follows it."""
+    kept = F.regexp_replace(body, _LONG_NUMBER, f'$1{{"{_LITERAL}":"$2"}}')
+    # The parser ignores what follows a value, but not what follows it inside an array.
+    items = F.try_parse_json(F.concat(F.lit("["), kept, F.lit("]")))
+    alone = F.try_variant_get(items, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
+
+
+def json_text(v: Column) -> Column:
+    """A variant as JSON text, with long numbers as they were written."""
+    return F.regexp_replace(F.to_json(v), rf'\{{"{_LITERAL}":"([^"]*)"\}}', "$1")
+
+
 def member(v: Column, name: str) -> Column:
     """A member of a JSON object as a variant: SQL null when absent, variant null when null."""
     return F.try_variant_get(v, f"$.{name}", "variant")
@@ -31,6 +52,7 @@ _KIND_OF_SCHEMA = {
     "VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "BIGINT": "integer",
     "INT": "integer", "SMALLINT": "integer", "TINYINT": "integer", "DECIMAL": "number",
     "DOUBLE": "number", "FLOAT": "number", "OBJECT": "object", "ARRAY": "array",
+    f"OBJECT<{_LITERAL}": "number",
 }
 
 
@@ -44,7 +66,7 @@ def kind(v: Column) -> Column:
     One of 'null', 'string', 'integer', 'number', 'boolean', 'object', 'array';
     SQL null when the value is absent. ``v`` is evaluated once.
     """
-    head = F.regexp_extract(F.schema_of_variant(v), r"^[A-Z]+", 0)
+    head = F.regexp_extract(F.schema_of_variant(v), rf"^[A-Z]+(?:<{_LITERAL})?", 0)
     return _kind_map()[head]
 
 
@@ -66,7 +88,12 @@ def as_text(v: Column) -> Column:
 
 def exact_decimal(v: Column) -> Column:
     """Exact DECIMAL(38,18) of a JSON number; null when it does not fit 20 integer digits."""
-    return F.try_variant_get(v, "$", "decimal(38,18)")
+    return _decimal(v, "decimal(38,18)")
+
+
+def _decimal(v: Column, t: str) -> Column:
+    written = F.try_variant_get(v, f"$.{_LITERAL}", "string")
+    return F.coalesce(F.try_variant_get(v, "$", t), written.try_cast(t))
 
 
 def typed(v: Column, t: T.DataType, k: Column | None = None) -> Column:
@@ -82,13 +109,13 @@ def typed(v: Column, t: T.DataType, k: Column | None = None) -> Column:
     if isinstance(t, T.IntegerType):
         return F.when(k == "integer", F.try_variant_get(v, "$", "int"))
     if isinstance(t, T.DecimalType):
-        return F.when(k.isin("integer", "number"), F.try_variant_get(v, "$", t.simpleString()))
+        return F.when(k.isin("integer", "number"), _decimal(v, t.simpleString()))
     if isinstance(t, T.BooleanType):
         return F.when(k == "boolean", F.try_variant_get(v, "$", "boolean"))
     if isinstance(t, T.TimestampType):
         return F.when(k == "string", parse_instant(as_text(v)))
     if isinstance(t, T.VariantType):
-        return F.when(k.isin(*_not()), F.to_json(v))
+        return F.when(k.isin(*_not()), json_text(v))
     if isinstance(t, T.StructType):
         return F.when(k == "object", F.struct(*[
             typed(member(v, f.name), f.dataType).alias(f.name) for f in t.fields]))

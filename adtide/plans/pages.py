@@ -63,13 +63,12 @@ def filter_accounts(spark: SparkSession, folder: str,
                     account_ids: Sequence[str] | DataFrame | None = None) -> DataFrame:
     """Pages of the configured accounts, all columns unchanged.
 
-    ``account_ids`` is a list of ids or a one-column DataFrame of ids; by default the
-    accounts listed in the folder's ``ad_accounts`` table. A missing or empty list is
-    an error.
+    ``account_ids`` is a list of ids or a one-column DataFrame of ids. A missing or empty
+    list is an error.
     """
     pages = _pages(spark, folder)
     if account_ids is None:
-        account_ids = read_table(spark, folder, "ad_accounts").select("id")
+        raise ValueError("no ad account ids given")
     if isinstance(account_ids, DataFrame):
         if account_ids.isEmpty():
             raise ValueError("no ad account ids given")
@@ -78,6 +77,11 @@ def filter_accounts(spark: SparkSession, folder: str,
     return LD.scope_accounts(pages, list(account_ids))
 
 
+def pages_of_listed_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages of the accounts in the folder's ``ad_accounts`` table."""
+    return filter_accounts(spark, folder, read_table(spark, folder, "ad_accounts").select("id"))
+
+
 def _both_scans(pages: DataFrame) -> DataFrame:
     return P.scan_stream(pages, "ads_daily_report").unionByName(
         P.scan_stream(pages, "campaign_daily_report"))
@@ -146,7 +150,7 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
         declared = F.array(*[F.lit(f.name) for f in schema.fields])
         part = recs.where(F.col("stream") == stream).select(
             "account_id", "stream", "fetched_at", "page_no", F.col("_pos").alias("pos"),
-            F.to_json(V.conformed(F.col("_rec"), schema)).alias("record"),
+            V.json_text(V.conformed(F.col("_rec"), schema)).alias("record"),
             F.array_sort(F.array_distinct(F.array_except(
                 F.coalesce(V.object_keys(F.col("_rec")), F.array().cast("array<string>")),
                 declared))).alias("dropped"))

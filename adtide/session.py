@@ -71,7 +71,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     else:
         writer = df.write.mode("errorifexists")
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
+    # With the schema given, a table without rows (and so without files) reads back too.
+    back = df.sparkSession.read.schema(nullable(df.schema)).parquet(path)
     return back.select(*[back[c].cast(nullable(df.schema[c].dataType)).alias(c)
                          for c in df.columns])
 

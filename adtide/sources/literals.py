@@ -51,6 +51,8 @@ def stat_literals(body: str) -> list[tuple[int, int, str | None, str]]:
             if isinstance(value, _Number):
                 ft = stat.get("field_type")
                 ft = ft if isinstance(ft, str) and not isinstance(ft, _Number) else None
+                # Half of an escaped pair names no character and can't be stored as text.
+                ft = ft and ft.encode("utf-8", "replace").decode()
                 out.append((row_pos, stat_pos, ft, str(value)))
     return out
 

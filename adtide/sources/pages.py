@@ -40,7 +40,7 @@ def parse_pages(pages: DataFrame, streams: tuple[str, ...] | None = None) -> Dat
     """Pages (optionally of some streams) with the parsed body ``_doc`` (null if unreadable)."""
     if streams is not None:
         pages = pages.where(F.col("stream").isin(*streams))
-    return spread(pages).withColumn("_doc", F.try_parse_json(F.col("body")))
+    return spread(pages).withColumn("_doc", V.parse_body(F.col("body")))
 
 
 def record_array(doc: Column, stream: str) -> Column:
@@ -84,7 +84,7 @@ def extract_records(pages: DataFrame) -> DataFrame:
     """Every record of every readable page at its record path, as JSON text with lineage."""
     recs = exploded_records(parse_pages(pages))
     return recs.select("account_id", "stream", "entity_id", "page_no", "fetched_at",
-                       F.col("_pos").alias("pos"), F.to_json("_rec").alias("record"))
+                       F.col("_pos").alias("pos"), V.json_text(F.col("_rec")).alias("record"))
 
 
 def _stage_members(recs: DataFrame, stream: str) -> tuple[DataFrame, dict[str, str]]:
@@ -204,7 +204,7 @@ def decode_records(pages: DataFrame, stream: str) -> DataFrame:
         F.col("page_no").alias("_page_no"), F.col("_pos"),
         F.col("entity_id").alias("_entity_id"),
         _reason_array(pairs).alias("_reasons"),
-        F.to_json(F.col("_rec")).alias("_record"))
+        V.json_text(F.col("_rec")).alias("_record"))
 
 
 def _or(cols: list[Column]) -> Column:

@@ -38,7 +38,7 @@ JOBS = {
     "ad_set_daily_report": reports.ad_set_daily_report,
     "campaign_lifetime_totals": reports.campaign_lifetime_totals,
     "next_page_token": pages.next_page_token,
-    "filter_accounts": pages.filter_accounts,
+    "filter_accounts": pages.pages_of_listed_accounts,
     "post_process": entities.post_process,
     "entity_version_history": entities.entity_version_history,
     "duplicate_fetch_audit": entities.duplicate_fetch_audit,
