@@ -160,16 +160,15 @@ def late_event_restatement(spark: SparkSession, folder: str, cutoff: _dt.datetim
     """Restate the stored ad report for days that events arriving after ``cutoff`` touch.
 
     The report of events received before the cutoff is written first. The (ad, day)
-    keys touched by later arrivals are recomputed from all events, and only the day
-    partitions holding them are rewritten in the stored report (dynamic partition
-    overwrite of this run's own table). The result flags the restated rows.
+    keys touched by later arrivals are recomputed from all events and written beside it;
+    stored rows are never rewritten. The result reads the newer row of each key and flags
+    the restated ones.
     """
     start, end = report_bounds(start_date, end_date)
     events, ads = _tables(spark, folder, "ad_events", "ads")
     root = run_dir(spark, "late_event_restatement", out_root)
-    stored_path = f"{root}/report"
     early = events.where(F.col("received_at") < F.lit(cutoff))
-    write_parquet(RP.ad_daily_report(early, ads, start, end), stored_path, ["day"])
+    stored = write_parquet(RP.ad_daily_report(early, ads, start, end), f"{root}/report", ["day"])
 
     late = counted_events(events.where(F.col("received_at") >= F.lit(cutoff)), start, end)
     touched = late.select(F.col("ad_id").alias("entity_id"), "day").distinct()
@@ -178,18 +177,7 @@ def late_event_restatement(spark: SparkSession, folder: str, cutoff: _dt.datetim
         touched.withColumnRenamed("entity_id", "ad_id").withColumnRenamed("day", "_d"),
         ["ad_id", "_d"], "left_semi").drop("_d")
     recomputed = RP.ad_daily_report(relevant, ads, start, end)
-    stored = spark.read.parquet(stored_path)
-    days = touched.select("day").distinct()
-    kept = (stored.join(days, "day", "left_semi")
-            .join(touched, ["entity_id", "day"], "left_anti"))
-    replacement = write_parquet(kept.unionByName(recomputed.select(*stored.columns)),
-                                f"{root}/replacement", ["day"])
-    (replacement.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(stored_path))
-    final = spark.read.parquet(stored_path)
-    flagged = final.join(touched.withColumn("restated", F.lit(True)), ["entity_id", "day"], "left")
-    return flagged.select(*RP.REPORT_COLUMNS,
-                          F.coalesce(F.col("restated"), F.lit(False)).alias("restated"))
-
-
-
+    restated = write_parquet(recomputed, f"{root}/restated", ["day"])
+    kept = stored.join(touched, ["entity_id", "day"], "left_anti")
+    return (kept.select(*RP.REPORT_COLUMNS, F.lit(False).alias("restated"))
+            .unionByName(restated.select(*RP.REPORT_COLUMNS, F.lit(True).alias("restated"))))

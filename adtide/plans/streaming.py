@@ -18,11 +18,17 @@ from adtide.streaming import reports as SR
 from adtide.streaming.common import source_path
 
 
+def _state_folder(spark: SparkSession, job: str, out_root: str | None) -> str:
+    """Where a job keeps its tables and progress: the same folder for every call with one
+    ``out_root``, which then goes on where the last one ended; a new one without."""
+    return f"{out_root.rstrip('/')}/{job}" if out_root else run_dir(spark, job)
+
+
 def stream_ingest_events(spark: SparkSession, folder: str, out_root: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate and deduplicate the arriving event log into the clean event table."""
     use_utc(spark)
-    root = run_dir(spark, "stream_ingest_events", out_root)
+    root = _state_folder(spark, "stream_ingest_events", out_root)
     q = SE.start_event_ingest(spark, source_path(folder, "ad_events"), f"{root}/events",
                               f"{root}/quarantine", f"{root}/_checkpoint",
                               max_files_per_trigger=max_files_per_trigger)
@@ -34,7 +40,7 @@ def stream_ingest_pages(spark: SparkSession, folder: str, out_root: str | None =
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Decode arriving pages of all six streams; return the appended ad records."""
     use_utc(spark)
-    root = run_dir(spark, "stream_ingest_pages", out_root)
+    root = _state_folder(spark, "stream_ingest_pages", out_root)
     for q in SP.start_page_ingest(spark, source_path(folder, "api_pages"), root,
                                   f"{root}/_checkpoint",
                                   max_files_per_trigger=max_files_per_trigger):
@@ -46,7 +52,7 @@ def _live(spark: SparkSession, folder: str, grain: str, job: str, out_root: str
           start_date, end_date, max_files_per_trigger: int | None) -> DataFrame:
     use_utc(spark)
     start, end = report_bounds(start_date, end_date)
-    root = run_dir(spark, job, out_root)
+    root = _state_folder(spark, job, out_root)
     ads = read_table(spark, folder, "ads")
     ad_sets = read_table(spark, folder, "ad_sets") if grain == "CAMPAIGN" else None
     campaigns = read_table(spark, folder, "campaigns") if grain == "CAMPAIGN" else None

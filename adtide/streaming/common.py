@@ -33,6 +33,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that a streaming job fills; without rows as long as it has written none."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def batch_days(df: DataFrame, day: str = "day") -> list:
     """Distinct days in a micro-batch; bounded by the calendar span, so small."""
     return [r[0] for r in df.select(day).distinct().collect()]

@@ -16,7 +16,7 @@ from adtide.functions.time import utc_day
 from adtide.operators.events import EVENT_COLUMNS, split_events
 from adtide.schemas import AD_EVENT
 from adtide.session import shared_dir
-from adtide.streaming.common import append, new_rows, read_stream
+from adtide.streaming.common import append, new_rows, read_stored, read_stream
 
 
 def start_event_ingest(spark: SparkSession, source: str, table: str, quarantine: str,
@@ -40,4 +40,4 @@ def start_event_ingest(spark: SparkSession, source: str, table: str, quarantine:
 
 def clean_table(spark: SparkSession, table: str) -> DataFrame:
     """The clean event table in its input column order."""
-    return spark.read.parquet(table).select(*EVENT_COLUMNS)
+    return read_stored(spark, table, AD_EVENT).select(*EVENT_COLUMNS)

@@ -15,15 +15,18 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from adtide.operators import reports as RP
 from adtide.operators.entities import latest_by_key
 from adtide.operators.events import EVENT_COLUMNS, clean_events, filter_report_range
 from adtide.functions.time import utc_day
-from adtide.schemas import AD_EVENT
+from adtide.schemas import AD_EVENT, REPORT_ROW
 from adtide.session import shared_dir
-from adtide.streaming.common import append, batch_days, exists, new_rows, read_stream
+from adtide.streaming.common import append, batch_days, exists, new_rows, read_stored, read_stream
+
+_VERSION = T.StructField("_version", T.LongType())
 
 
 def start_live_report(spark: SparkSession, source: str, grain: str, ads: DataFrame,
@@ -71,6 +74,6 @@ def start_live_report(spark: SparkSession, source: str, grain: str, ads: DataFra
 
 def current_report(spark: SparkSession, versions: str) -> DataFrame:
     """The report as of the latest version of each key."""
-    log = spark.read.parquet(versions)
+    log = read_stored(spark, versions, T.StructType(REPORT_ROW.fields + [_VERSION]))
     latest = latest_by_key(log, ("entity_id", "start_time"), ("_version",))
     return latest.select(*RP.REPORT_COLUMNS)
