@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,17 +16,32 @@ def components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
     ``links`` has two long columns ``a`` and ``b``. Direction, repeats, self-links and nulls
     don't matter; nodes without a link to another node are not returned.
 
-    Links are rewired until every component is a star around its smallest node: first each
-    node passes its smallest neighbour to its larger ones, then to its smaller ones. This
-    takes about log2 of the longest path in rounds. Each round's links are written to the
-    shared folder, so lineage stays short and a lost executor costs one round at most.
+    Links are rewired until every component is a star around its smallest node, which takes
+    about log2 of the longest path in rounds. Each round's links are written to the shared
+    folder, so lineage stays short and a lost executor costs one round at most.
     """
-    spark = links.sparkSession
-    folder = run_dir(spark, "components")
+    before = None
+    for links in _rounds(links, max_rounds):
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                links.select("b", "b").distinct())
+        before = state
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+
+
+def shortened(links: DataFrame, rounds: int) -> DataFrame:
+    """Links ``a`` > ``b`` with the same components as ``links`` but shorter paths."""
+    return list(_rounds(links, rounds))[-1]
+
+
+def _rounds(links: DataFrame, rounds: int) -> Iterator[DataFrame]:
+    """The links after each round: first each node passes its smallest neighbour to its
+    larger ones, then to its smaller ones."""
+    folder = run_dir(links.sparkSession, "components")
     links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = write_parquet(links.distinct(), f"{folder}/round-0")
-    before = None
-    for number in range(1, max_rounds + 1):
+    for number in range(1, rounds + 1):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(
             F.col("a").alias("k"), F.least("a", "m").alias("m"))
@@ -34,11 +51,5 @@ def components(links: DataFrame, max_rounds: int = 60) -> DataFrame:
         small = large.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("k"), "m")
         moved = (large.join(small, large["a"] == small["k"]).filter("b <> m")
                  .select(F.col("b").alias("a"), F.col("m").alias("b")))
-        after = moved.union(small.select("k", "m")).distinct()
-        links = write_parquet(after, f"{folder}/round-{number}")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                links.select("b", "b").distinct())
-        before = state
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+        links = write_parquet(moved.union(small.select("k", "m")).distinct(), f"{folder}/round-{number}")
+        yield links

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtide.llm.components import components
+from adtide.llm.components import components, shortened
 from adtide.llm.words import batches, split
 from adtide.session import run_dir, write_parquet
 
@@ -58,22 +58,35 @@ def _sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
     rolled = _mixed(rolled)
     for a, b in spans:
         if b - a >= width:
-            yield np.unique(rolled[a:b - width + 1])
+            yield _distinct(rolled[a:b - width + 1])
         elif b > a:
             yield _mixed((hashes[a:b] * weights[:b - a]).sum(keepdims=True) + np.uint64(b - a))
         else:
             yield np.zeros(0, np.uint64)
 
 
-def signature(shingles: np.ndarray, hashes: int = HASHES) -> np.ndarray:
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted and without repeats. Sorting outruns ``np.unique``, which hashes."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
+#: The hash functions: each flips bits of a shingle and multiplies it by an odd number.
+_FACTORS, _FLIPS = ((_constants(2 * HASHES)[k::2] >> np.uint64(32)).astype(np.uint32)[:, None]
+                    | np.uint32(1 - k) for k in (0, 1))
+
+
+def signature(shingles: np.ndarray) -> np.ndarray:
     """The least value of every hash function over the set (32 bits each)."""
-    factor = _constants(2 * hashes)[::2][:, None]
-    shift = _constants(2 * hashes)[1::2][:, None]
-    least = np.full(hashes, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingles), 1024):
-        part = (shingles[at:at + 1024] ^ shift) * factor
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(HASHES, np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(short), 512):
+        part = short[at:at + 512] ^ _FLIPS
+        part *= _FACTORS
         np.minimum(least, part.min(axis=1), out=least)
-    return (least >> np.uint64(32)).astype(np.uint32)
+    return least
 
 
 def _describe(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -265,9 +278,10 @@ def near_duplicates(documents: DataFrame, text: str = "text", id_column: str = "
                           f"{folder}/texts")
     links = write_parquet(confirmed(pairs.filter("first"), texts, width, percent),
                           f"{folder}/links-1")
-    joined = components(links)
-    left = joined.select(F.col("node").alias("a"), F.col("component").alias("ca"))
-    right = joined.select(F.col("node").alias("b"), F.col("component").alias("cb"))
+    # Some rounds join most of each group; the pairs that they leave are merely confirmed too.
+    links = shortened(links, rounds=3)
+    joined = links.groupBy("a").agg(F.min("b").alias("ca"))
+    left, right = joined, joined.select(F.col("a").alias("b"), F.col("ca").alias("cb"))
     rest = (pairs.filter("not first").join(left, "a", "left").join(right, "b", "left")
             .filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")))
     more = write_parquet(confirmed(rest, texts, width, percent), f"{folder}/links-2")
