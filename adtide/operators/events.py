@@ -1,9 +1,9 @@
 """Event log operators: type normalisation, validation, redelivery removal, date range.
 
 Redelivered events are exact copies sharing an ``event_id``. Removing them is a hash
-aggregation on ``event_id``: copies inside one input split collapse before the
-shuffle, and a 64-bit time-ordered id spreads evenly over reducers even when one ad
-or user holds a large share of the log.
+aggregation on all columns: copies inside one input split collapse before the shuffle,
+and rows spread evenly over reducers even when one ad or user holds a large share of
+the log.
 """
 
 from __future__ import annotations
@@ -49,8 +49,9 @@ def clean_events(events: DataFrame) -> DataFrame:
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``; copies are equal in every column, so any one will do."""
-    return events.dropDuplicates(["event_id"])
+    """One row per ``event_id``. Copies are equal in every column, so whole rows are compared:
+    that hashes, where keeping any one row of each id would sort the log twice."""
+    return events.distinct()
 
 
 def filter_report_range(events: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:

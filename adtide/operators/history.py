@@ -34,14 +34,15 @@ def fetch_audit(df: DataFrame, stream: str, key: str = "id",
     aggs = [F.count_distinct(at).alias("fetches"),
             F.count_distinct(F.struct(*[F.col(c) for c in values])).alias("versions"),
             F.min(at).alias("first_fetched_at"), F.max(at).alias("last_fetched_at")]
-    # Wrapping a value in a struct makes null count as a value of its own.
-    aggs += [F.count_distinct(F.struct(F.col(c))).alias(f"_n_{c}") for c in values]
+    # A column changed if its least and greatest value differ; a distinct count of each column
+    # would shuffle every row once per column. In a struct, null is a value of its own.
+    wrapped = {c: F.struct(F.col(c)) for c in sorted(values)}
+    aggs.append(F.array_compact(F.array(*[
+        F.when(~F.min(v).eqNullSafe(F.max(v)), F.lit(c)) for c, v in wrapped.items()])).alias("changed"))
     per_key = df.groupBy(key).agg(*aggs).where(F.col("fetches") >= 2)
-    changed = F.array_compact(F.array(*[F.when(F.col(f"_n_{c}") > 1, F.lit(c))
-                                        for c in sorted(values)]))
     return per_key.select(F.lit(stream).alias("stream"), F.col(key).alias("id"), "fetches",
                           "versions", "first_fetched_at", "last_fetched_at",
-                          changed.alias("changed_columns"))
+                          F.col("changed").alias("changed_columns"))
 
 
 def audit_streams(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:

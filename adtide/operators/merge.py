@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,42 +21,6 @@ def upsert_by_key(stored: DataFrame, new: DataFrame, key: Sequence[str] = ("id",
     return kept.unionByName(new.select(*stored.columns))
 
 
-def incremental_selection(tables: Mapping[str, DataFrame], sync_state: DataFrame,
-                          lookback: _dt.timedelta = _dt.timedelta(0),
-                          replication_key: str = "updated_at") -> tuple[DataFrame, DataFrame]:
-    """(selected rows, new bookmarks) of entity streams against stored bookmarks.
-
-    A row is selected when its replication key is at or after its account's bookmark
-    for that stream less ``lookback``; rows without a bookmark, or with a null key,
-    always pass. The bookmark table has one row per (account_id, stream) that has a
-    stored state or a selected row; ``new_bookmark`` is the greatest of the old
-    bookmark and the selected keys.
-    """
-    state = sync_state.where(F.col("stream").isin(*tables)).select(
-        "account_id", "stream", "bookmark").dropDuplicates(["account_id", "stream"])
-    selected_all = None
-    for stream, df in tables.items():
-        st = state.where(F.col("stream") == stream).select(
-            F.col("account_id").alias("_acct"), "bookmark")
-        joined = df.join(st, df["_account_id"] == st["_acct"], "left")
-        since = F.col("bookmark") - F.lit(lookback)
-        keep = (F.col("bookmark").isNull() | F.col(replication_key).isNull()
-                | (F.col(replication_key) >= since))
-        picked = joined.where(keep).drop("_acct", "bookmark")
-        tagged = picked.select(F.lit(stream).alias("_stream"), F.col("_account_id").alias("_acct"),
-                               F.col(replication_key).alias("_rk"))
-        selected_all = tagged if selected_all is None else selected_all.unionByName(tagged)
-    per_account = selected_all.groupBy(F.col("_acct").alias("account_id"),
-                                       F.col("_stream").alias("stream")).agg(
-        F.count(F.lit(1)).alias("selected_rows"), F.max("_rk").alias("_max"))
-    marks = per_account.join(state, ["account_id", "stream"], "full_outer")
-    bookmarks = marks.select(
-        "account_id", "stream",
-        F.coalesce(F.col("selected_rows"), F.lit(0)).cast("long").alias("selected_rows"),
-        F.greatest(F.col("bookmark"), F.col("_max")).alias("new_bookmark"))
-    return selected_all, bookmarks
-
-
 def selected_rows(df: DataFrame, sync_state: DataFrame, stream: str,
                   lookback: _dt.timedelta = _dt.timedelta(0),
                   replication_key: str = "updated_at") -> DataFrame:
@@ -67,3 +32,41 @@ def selected_rows(df: DataFrame, sync_state: DataFrame, stream: str,
     keep = (F.col("bookmark").isNull() | F.col(replication_key).isNull()
             | (F.col(replication_key) >= F.col("bookmark") - F.lit(lookback)))
     return joined.where(keep).drop("_acct", "bookmark")
+
+
+def new_bookmarks(selected: Mapping[str, DataFrame], sync_state: DataFrame,
+                  replication_key: str = "updated_at") -> DataFrame:
+    """Bookmarks after loading the ``selected`` rows of each stream.
+
+    One row per (account_id, stream) that has a stored state or a selected row;
+    ``new_bookmark`` is the greatest of the old bookmark and the selected keys.
+    """
+    state = sync_state.where(F.col("stream").isin(*selected)).select(
+        "account_id", "stream", "bookmark").dropDuplicates(["account_id", "stream"])
+    keys = reduce(DataFrame.unionByName, [
+        df.select(F.col("_account_id").alias("account_id"), F.lit(stream).alias("stream"),
+                  F.col(replication_key).alias("_key")) for stream, df in selected.items()])
+    per_account = keys.groupBy("account_id", "stream").agg(
+        F.count(F.lit(1)).alias("selected_rows"), F.max("_key").alias("_max"))
+    marks = per_account.join(state, ["account_id", "stream"], "full_outer")
+    return marks.select(
+        "account_id", "stream",
+        F.coalesce(F.col("selected_rows"), F.lit(0)).cast("long").alias("selected_rows"),
+        F.greatest(F.col("bookmark"), F.col("_max")).alias("new_bookmark"))
+
+
+def updated_state(sync_state: DataFrame, bookmarks: DataFrame,
+                  replication_key: str = "updated_at") -> DataFrame:
+    """``sync_state`` with the new bookmarks: what the next incremental run starts from.
+
+    Rows of other streams stay as they are; an account's first bookmark adds a row.
+    """
+    new = bookmarks.select("account_id", "stream", "new_bookmark", F.lit(True).alias("_new"))
+    old = sync_state.dropDuplicates(["account_id", "stream"])
+    moved = F.col("_new") & ~F.col("new_bookmark").eqNullSafe(F.col("bookmark"))
+    return old.join(new, ["account_id", "stream"], "full_outer").select(
+        "account_id", "stream",
+        F.coalesce("replication_key", F.lit(replication_key)).alias("replication_key"),
+        F.when(F.col("_new"), F.col("new_bookmark")).otherwise(F.col("bookmark")).alias("bookmark"),
+        F.when(moved | F.col("updated_at").isNull(), F.current_timestamp())
+         .otherwise(F.col("updated_at")).alias("updated_at"))

@@ -75,11 +75,15 @@ def regroup(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
         *[F.sum(c).alias(c) for c in ADDITIVE_COLUMNS])
 
 
-def rollup(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum per-user facts (unique per keys and user) to one row per ``keys``, with reach."""
+def rollup(facts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Sum per-user facts (unique per keys and user) to one row per ``keys``, with reach.
+
+    ``more`` aggregates go along.
+    """
     return facts.groupBy(*keys).agg(
         *[F.sum(c).alias(c) for c in ADDITIVE_COLUMNS],
         F.count_if((F.col("impressions") > 0) & F.col("user_id").isNotNull()).alias("reach"),
+        *more,
     )
 
 

@@ -105,13 +105,13 @@ def campaign_lifetime_totals(events: DataFrame, ads: DataFrame, ad_sets: DataFra
     """All 22 metrics per campaign over the whole range at once, with its first and last day."""
     mapping = ad_to_campaign(ads, ad_sets, campaigns)
     facts = ad_facts(events, start, end).join(mapping, "ad_id")
-    days = facts.groupBy("campaign_id").agg(F.min("day").alias("first_day"),
-                                           F.max("day").alias("last_day"))
     per_user = facts.groupBy("campaign_id", "user_id").agg(
-        *[F.sum(c).alias(c) for c in ADDITIVE_COLUMNS])
-    sums = rollup(per_user, ["campaign_id"])
-    out = sums.select("campaign_id", pack_stats(metric_columns(sums)).alias("stats"))
-    return days.join(out, "campaign_id").select("campaign_id", "first_day", "last_day", "stats")
+        *[F.sum(c).alias(c) for c in ADDITIVE_COLUMNS],
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    sums = rollup(per_user, ["campaign_id"], F.min("first_day").alias("first_day"),
+                  F.max("last_day").alias("last_day"))
+    return sums.select("campaign_id", "first_day", "last_day",
+                       pack_stats(metric_columns(sums)).alias("stats"))
 
 
 def account_daily_spend(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,

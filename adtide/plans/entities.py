@@ -15,7 +15,7 @@ from adtide.operators import merge as MG
 from adtide.operators import transforms as TR
 from adtide.plans import load as LD
 from adtide.schemas import STREAMS
-from adtide.session import read_table, run_dir, use_utc, write_parquet
+from adtide.session import current_run, publish, read_table, run_dir, use_utc, write_parquet
 from adtide.sources import sinks as SK
 from adtide.vocab import GRANULARITY, METRIC_NAMES
 
@@ -153,16 +153,21 @@ def incremental_bookmark(spark: SparkSession, folder: str,
                          out_root: str | None = None) -> DataFrame:
     """Rows changed since each account's bookmark (less a lookback) and the new bookmarks.
 
-    Writes the selected rows of each stream and the updated bookmark table.
+    Writes the selected rows of each stream, the bookmarks and a full ``sync_state``. Called
+    again with the same ``out_root``, it goes on from the state written there; otherwise it
+    starts from the one in ``folder``.
     """
     campaigns, ad_sets, ads, state = _tables(spark, folder, "campaigns", "ad_sets", "ads",
                                              "sync_state")
-    tables = {"campaigns": campaigns, "ad_sets": ad_sets, "ads": ads}
+    last = current_run(spark, "incremental_bookmark", out_root) if out_root else None
+    state = read_table(spark, last, "sync_state") if last else state
     root = run_dir(spark, "incremental_bookmark", out_root)
-    for stream, df in tables.items():
-        write_parquet(MG.selected_rows(df, state, stream, lookback), f"{root}/selected/{stream}")
-    _, bookmarks = MG.incremental_selection(tables, state, lookback)
-    stored = write_parquet(bookmarks, f"{root}/bookmarks")
+    selected = {stream: write_parquet(MG.selected_rows(df, state, stream, lookback),
+                                      f"{root}/selected/{stream}")
+                for stream, df in (("campaigns", campaigns), ("ad_sets", ad_sets), ("ads", ads))}
+    stored = write_parquet(MG.new_bookmarks(selected, state), f"{root}/bookmarks")
+    write_parquet(MG.updated_state(state, stored), f"{root}/sync_state.parquet")
+    publish(spark, "incremental_bookmark", root, out_root)
     return stored
 
 
@@ -174,7 +179,10 @@ def sink_jsonl(spark: SparkSession, folder: str, out_root: str | None = None) ->
     """Current campaigns written as JSON lines, read back."""
     (campaigns,) = _tables(spark, folder, "campaigns")
     current = EN.latest_by_key(campaigns)
-    return SK.sink_jsonl(current, f"{run_dir(spark, 'sink_jsonl', out_root)}/campaigns")
+    run = run_dir(spark, "sink_jsonl", out_root)
+    back = SK.sink_jsonl(current, f"{run}/campaigns")
+    publish(spark, "sink_jsonl", run, out_root)
+    return back
 
 
 def sink_record_messages(spark: SparkSession, folder: str,
@@ -182,8 +190,10 @@ def sink_record_messages(spark: SparkSession, folder: str,
     """Current campaigns exported as record message lines, read back."""
     (campaigns,) = _tables(spark, folder, "campaigns")
     current = EN.latest_by_key(campaigns)
-    path = f"{run_dir(spark, 'sink_record_messages', out_root)}/campaigns"
-    return SK.sink_record_messages(current, "campaigns", _campaign_fields(), path)
+    run = run_dir(spark, "sink_record_messages", out_root)
+    back = SK.sink_record_messages(current, "campaigns", _campaign_fields(), f"{run}/campaigns")
+    publish(spark, "sink_record_messages", run, out_root)
+    return back
 
 
 def sink_warehouse(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
@@ -191,4 +201,7 @@ def sink_warehouse(spark: SparkSession, folder: str, out_root: str | None = None
     (ads,) = _tables(spark, folder, "ads")
     current = EN.latest_by_key(ads)
     rows = SK.warehouse_rows(current, ["id"], [f.name for f in STREAMS["ads"].schema.fields])
-    return SK.sink_warehouse(rows, f"{run_dir(spark, 'sink_warehouse', out_root)}/ads")
+    run = run_dir(spark, "sink_warehouse", out_root)
+    back = SK.sink_warehouse(rows, f"{run}/ads")
+    publish(spark, "sink_warehouse", run, out_root)
+    return back

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adtide.functions.time import utc_day
 from adtide.operators.entities import DECODED_ORDER, latest_by_key
 from adtide.schemas import ENTITY_STREAMS, REPORT_STREAMS, STREAMS
-from adtide.session import read_table, run_dir, use_utc, write_parquet
+from adtide.session import publish, read_table, run_dir, use_utc, write_parquet
 from adtide.sources import pages as P
 
 QUARANTINE_COLUMNS = ("stream", "account_id", "entity_id", "fetched_at", "page_no", "pos",
@@ -110,7 +110,9 @@ def load_stream(spark: SparkSession, folder: str, stream: str, account_ids=None,
     pages = scope_accounts(read_table(spark, folder, "api_pages"), account_ids)
     stage = StagedExtract(spark, pages, run_dir(spark, f"load_{stream}", out_root))
     write_parquet(stage.quarantine(stream), f"{stage.root}/quarantine")
-    return write_stream_table(stage, stream)
+    table = write_stream_table(stage, stream)
+    publish(spark, f"load_{stream}", stage.root, out_root)
+    return table
 
 
 def load_ad_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +150,7 @@ def full_refresh_sync(spark: SparkSession, folder: str, account_ids=None,
     """Decode all six streams of one extract, write their tables and the quarantine.
 
     Returns one row per stream with the rows written and the pages and records
-    quarantined. Every run writes a complete new set of tables.
+    quarantined. Every run writes a complete new set of tables; ``current_run`` names the last.
     """
     use_utc(spark)
     pages = scope_accounts(read_table(spark, folder, "api_pages"), account_ids)
@@ -158,6 +160,7 @@ def full_refresh_sync(spark: SparkSession, folder: str, account_ids=None,
     for stream in ENTITY_STREAMS + REPORT_STREAMS:
         n = write_stream_table(stage, stream).count()
         written.append((stream, n))
+    publish(spark, "full_refresh_sync", stage.root, out_root)
     counts = spark.createDataFrame(written, "stream string, rows_written long")
     q_counts = stored_q.groupBy("stream").agg(
         F.count_if(F.col("pos").isNull()).alias("pages_quarantined"),

@@ -52,6 +52,36 @@ def run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
     return f"{base}/{job}/run-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists (a metadata call on the driver)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def publish(spark: SparkSession, job: str, run: str, root: str | None = None) -> None:
+    """Make ``run`` the current output of ``job``. Call it once all tables of the run are written.
+
+    Adds one row to a small table beside the runs, so readers see either the old or the new
+    run as a whole.
+    """
+    now = _dt.datetime.now(_dt.timezone.utc)
+    row = spark.createDataFrame([(run, now)], "run string, published_at timestamp")
+    row.coalesce(1).write.mode("append").parquet(_published(spark, job, root))
+
+
+def current_run(spark: SparkSession, job: str, root: str | None = None) -> str | None:
+    """The folder that holds the current tables of ``job``; null before its first run."""
+    path = _published(spark, job, root)
+    if not exists(spark, path):
+        return None
+    return spark.read.parquet(path).selectExpr("max_by(run, published_at)").first()[0]
+
+
+def _published(spark: SparkSession, job: str, root: str | None) -> str:
+    return f"{(root or f'{shared_dir(spark)}/adtide').rstrip('/')}/{job}/published"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table of an extract folder (``<folder>/<name>.parquet``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adtide.session import exists
+
 
 def source_path(folder: str, name: str) -> str:
     """Streaming source for a table of an extract folder.
@@ -26,13 +28,6 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder exists (a metadata call on the driver)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A table that a streaming job fills; without rows as long as it has written none."""
     if not exists(spark, path):
