@@ -1,4 +1,7 @@
-"""Near-duplicate documents by word shingles: an LSH forest finds pairs, full sets confirm."""
+"""Near-duplicate documents by word shingles: an LSH forest finds pairs, full sets confirm.
+
+Where more documents share a bucket of the forest than it compares, all of them are compared.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtide.llm import crowds
 from adtide.llm.components import components, shortened
 from adtide.llm.words import batches, split
 from adtide.session import run_dir, write_parquet
@@ -129,19 +133,31 @@ def _tree_rows(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["tree", "k1", "k2", "s1", "s2", "id"])
 
 
+def _buckets(rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of rows of one bucket starts, and how many there are."""
+    first = np.ones(len(rows["id"]), bool)
+    first[1:] = (rows["tree"][1:] != rows["tree"][:-1]) | (rows["k1"][1:] != rows["k1"][:-1])
+    starts = np.flatnonzero(first)
+    return starts, np.diff(np.append(starts, len(first)))
+
+
 def neighbours(rows: dict[str, np.ndarray], reach: int, sure: float = 0.92,
                possible: float = 0.5) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pairs of rows, sorted by tree and key, that share a long enough prefix.
 
-    Each row is compared with the next ``reach`` ones that share its first levels; the sort
-    puts those with the longest common prefix nearest, so a crowded region is searched
-    deeper than a sparse one. Sketches drop pairs that are clearly different. In a run of
-    rows that are each clearly alike, the links between neighbours join the whole run, and
-    longer ones inside it are left out. The third result marks direct neighbours.
+    Each row is compared with the next ``reach`` ones that share its first levels. Sketches drop
+    pairs that are clearly different. In a run of rows that are each clearly alike, the links
+    between neighbours join the whole run, and longer ones inside it are left out. The third
+    result marks direct neighbours.
+
+    Buckets with more than ``reach`` rows only get pairs of direct neighbours, as they are
+    searched as a whole later.
     """
     tree, k1, ids = rows["tree"], rows["k1"], rows["id"]
     found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     run = np.zeros(len(ids), np.int64)
+    sizes = _buckets(rows)[1]
+    crowded = np.repeat(sizes > reach, sizes)
     for step in range(1, min(reach, len(ids) - 1) + 1):
         near = np.flatnonzero((tree[step:] == tree[:-step]) & (k1[step:] == k1[:-step]))
         unlike = np.zeros(len(near), np.int64)
@@ -154,7 +170,7 @@ def neighbours(rows: dict[str, np.ndarray], reach: int, sure: float = 0.92,
             run = np.cumsum(~joined)
             keep = alike >= possible
         else:
-            keep = (alike >= possible) & (run[near] != run[near + step])
+            keep = (alike >= possible) & (run[near] != run[near + step]) & ~crowded[near]
         near = near[keep & (ids[near] != ids[near + step])]
         first, second = ids[near], ids[near + step]
         found.append((np.minimum(first, second), np.maximum(first, second),
@@ -171,7 +187,8 @@ def _columns(table: pa.Table) -> dict[str, np.ndarray]:
 def _pairs(reach: int):
     """Pairs within each sorted partition, and its first and last rows as they are.
 
-    Those edge rows (``a`` is null) let a second pass compare across partitions.
+    Those edge rows (``a`` is null) let a second pass compare across partitions. Rows that also
+    have no ``id`` name buckets with more rows than each row was compared with.
     """
     def batches(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, began = None, False
@@ -187,12 +204,20 @@ def _pairs(reach: int):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(a), pa.array(b), pa.array(first), *(pa.nulls(len(a), t) for t in _EDGE)],
                 _NAMES)
+            yield _edge(_crowded(both, reach))
             held = both.slice(max(0, len(both) - reach))
         if held is not None:
             yield _edge(held)
     return batches
 
 
+def _crowded(rows: pa.Table, reach: int) -> pa.Table:
+    """The buckets that hold more than ``reach`` of these sorted rows, without ids."""
+    starts, sizes = _buckets(_columns(rows))
+    chosen = rows.take(starts[sizes > reach])
+    return chosen.set_column(chosen.column_names.index("id"), "id", pa.nulls(len(chosen), pa.int64()))
+
+
 _EDGE = [pa.int32(), *[pa.int64()] * 5]
 _NAMES = ["a", "b", "first", "tree", "k1", "k2", "s1", "s2", "id"]
 
@@ -206,9 +231,10 @@ def _edge(rows: pa.Table) -> pa.RecordBatch:
            for c in _NAMES[3:])], _NAMES)
 
 
-def candidate_pairs(described: DataFrame, reach: int = 16) -> DataFrame:
+def candidate_pairs(described: DataFrame, reach: int = 16) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a`` < ``b`` of ids that the forest finds similar, and whether to check them
-    ``first``. ``described`` has ``id`` (long, unique) and ``signature``."""
+    ``first``; and ``crowd`` and ``id`` of all rows in buckets that hold more than ``reach``
+    others, where pairs are missing. ``described`` has ``id`` (long, unique) and ``signature``."""
     trees = described.select("id", "signature").mapInArrow(
         _tree_rows, "tree int, k1 long, k2 long, s1 long, s2 long, id long")
     order = ["tree", "k1", "k2", "id"]
@@ -217,10 +243,31 @@ def candidate_pairs(described: DataFrame, reach: int = 16) -> DataFrame:
     found = write_parquet(trees.repartitionByRange(*order).sortWithinPartitions(*order)
                           .mapInArrow(_pairs(reach), schema), folder)
     # Few rows per partition are left to compare across partitions, so one task sorts them.
-    edges = (found.filter("a is null").select("tree", "k1", "k2", "s1", "s2", "id").distinct()
+    edges = (found.filter("a is null and id is not null").select("tree", "k1", "k2", "s1", "s2", "id").distinct()
              .coalesce(1).sortWithinPartitions(*order).mapInArrow(_pairs(reach), schema))
-    return (found.select("a", "b", "first").union(edges.select("a", "b", "first"))
-            .filter("a is not null").groupBy("a", "b").agg(F.max("first").alias("first")))
+    edges = write_parquet(edges, f"{folder}-edges")
+    both = found.union(edges)
+    pairs = both.filter("a is not null").groupBy("a", "b").agg(F.max("first").alias("first"))
+    full = write_parquet(both.filter("a is null and id is null").select("tree", "k1").distinct(),
+                         f"{folder}-crowded")
+    return pairs, trees.join(full, ["tree", "k1"], "left_semi").select(
+        F.xxhash64("tree", "k1").alias("crowd"), "id")
+
+
+def _crowd_links(members: DataFrame, joined: DataFrame, source: DataFrame, width: int, percent: int,
+                 folder: str) -> DataFrame:
+    """Links in crowded buckets between documents that are not ``joined`` (``node``, ``component``)."""
+    def batches(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            sets = [s.tobytes() for s in shingle_sets((t.as_py() for t in part["text"]), width)]
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(sets, pa.binary())], ["id", "items"])
+
+    members = write_parquet(members.join(joined, members["id"] == joined["node"], "left").select(
+        "crowd", "id", F.coalesce("component", "id").alias("component")), f"{folder}/members")
+    split = members.groupBy("crowd").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    members = members.join(split.filter("low < high").select("crowd"), "crowd", "left_semi")
+    texts = source.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    return crowds.links(members, texts.mapInArrow(batches, "id long, items binary"), percent, folder)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -259,6 +306,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", id_column: str = "
     The forest finds similar pairs among those. A few links per document are confirmed on full
     texts; then only pairs that these did not already join are confirmed too, so a large group
     of near copies costs a few comparisons for each member and loses no link between groups.
+    Where a bucket is too crowded for that, all its documents that are not joined yet are compared.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "near-texts")
@@ -271,7 +319,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", id_column: str = "
     groups = named.groupBy("print").agg(F.min("id").alias("node"))
     nodes = write_parquet(groups, f"{folder}/nodes")
     first = named.join(nodes.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
-    pairs = write_parquet(candidate_pairs(first.dropDuplicates(["id"])), f"{folder}/pairs")
+    pairs, crowded = candidate_pairs(first.dropDuplicates(["id"]))
+    pairs = write_parquet(pairs, f"{folder}/pairs")
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = write_parquet(source.join(ends, "id", "left_semi").dropDuplicates(["id"]),
@@ -285,7 +334,11 @@ def near_duplicates(documents: DataFrame, text: str = "text", id_column: str = "
     rest = (pairs.filter("not first").join(left, "a", "left").join(right, "b", "left")
             .filter(F.coalesce("ca", "a") != F.coalesce("cb", "b")))
     more = write_parquet(confirmed(rest, texts, width, percent), f"{folder}/links-2")
-    whole = components(links.union(more)).withColumnRenamed("node", "member")
+    whole = components(links.union(more))
+    missed = _crowd_links(crowded, whole, source, width, percent, f"{folder}/crowds")
+    if not missed.isEmpty():
+        whole = components(whole.toDF("a", "b").union(missed))
+    whole = whole.withColumnRenamed("node", "member")
 
     known = nodes.join(whole, nodes["node"] == whole["member"], "left").select(
         "print", F.coalesce("component", "node").alias("component"))

@@ -117,6 +117,23 @@ def test_near_duplicates(documents, rows):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_crowd_of_near_copies(spark):
+    """A made-up text and 3000 copies, each edited in a place of its own: the copies are similar
+    to the text and not to each other."""
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(180)]
+    texts = [" ".join(base)]
+    for i in range(3000):
+        copy = base.copy()
+        for at in rng.sample(range(5, 175, 6), 4):
+            copy[at] = f"edit{i}"
+        texts.append(" ".join(copy))
+    documents = spark.createDataFrame([(5000 - i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = near_texts.near_duplicates(documents.repartition(4))
+    assert found.select("component_id").distinct().count() == 1
+    assert found.filter("kept").count() == 1
+
+
 def test_mix(documents, rows):
     found = mixing.mix(documents, [5, 2, 1]).collect()
     source, taken, sizes = {r[0]: r[3] for r in rows}, defaultdict(int), defaultdict(int)
