@@ -118,14 +118,15 @@ def samples(documents: DataFrame, labels: DataFrame, toxic: int, most: int, text
 
 
 def scores(documents: DataFrame, labels: DataFrame, text: str = "text", id_column: str = "doc_id",
-           threshold: float = 0.7, most_samples: int = 4000) -> DataFrame:
+           threshold: float = 0.7, most_samples: int = 4000, row_key: str | None = None) -> DataFrame:
     """``id_column``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) of every row.
 
     ``labels`` holds ``id_column`` and ``toxic`` (0, 1 or null) for some documents. Up to
     ``most_samples`` toxic texts and twice as many others are taken to the driver to train on. Whole texts are
     scored, word by word, where they lie; nothing is shuffled. Texts that are null or empty
     are scored like a text without evidence. If labels of one kind are missing, all scores
-    are the same.
+    are the same. With ``row_key``, that column names the rows of the result, for documents
+    whose ids are missing or repeated.
     """
     toxic, ordinary = (samples(documents, labels, kind, most, text, id_column)
                        for kind, most in ((1, most_samples), (0, 2 * most_samples)))
@@ -138,7 +139,8 @@ def scores(documents: DataFrame, labels: DataFrame, text: str = "text", id_colum
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, pa.float64())],
                                              ["id", "score"])
 
-    rows = documents.select(documents[id_column].alias("id"), documents[text].cast("string").alias("text"))
+    name = row_key or id_column
+    rows = documents.select(documents[name].alias("id"), documents[text].cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(score, f"id {kind}, score double").select(
-        F.col("id").alias(id_column), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+        F.col("id").alias(name), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -16,32 +16,48 @@ from adtide.llm.queries import vocabulary_path
 from adtide.session import read_table, run_dir, write_parquet
 
 
-def _keep(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents with one of these ids; those without an id stay."""
-    ids = ids.select(F.col("doc_id").alias("kept_id")).filter("kept_id is not null").distinct()
-    with_id = documents.join(ids, documents["doc_id"] == ids["kept_id"], "left_semi")
-    return with_id.unionByName(documents.filter("doc_id is null"))
+def _keyed(documents: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` made from id and text, as ids can be missing or repeated.
+
+    Rows that share a key are equal in both, so what holds for one holds for all.
+    """
+    parts = F.to_json(F.struct("doc_id", "text"))
+    return documents.withColumn("row_key", F.unhex(F.sha2(parts, 256)))
+
+
+def _keep(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is among the chosen ones."""
+    return keyed.join(chosen.select("row_key").distinct(), "row_key", "left_semi").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Remove documents that the toxicity score rejects. Rows that share an id go together."""
-    scored = toxicity.scores(documents, read_table(spark, folder, "labels"))
-    return _keep(documents, scored.groupBy("doc_id").agg(F.max("predicted").alias("p")).filter("p = 0"))
+    """Remove documents that the toxicity score rejects."""
+    keyed = _keyed(documents)
+    scored = toxicity.scores(keyed, read_table(spark, folder, "labels"), row_key="row_key")
+    return _keep(keyed, scored.filter("predicted = 0"))
 
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Remove documents that the quality score rejects, those without words among them."""
-    return _keep(documents, quality.scores(documents).filter("kept"))
+    keyed = _keyed(documents)
+    return _keep(keyed, quality.scores(keyed, id_column="row_key").filter("kept"))
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies, and one row for each id."""
-    return _keep(documents, near_texts.near_duplicates(documents).filter("kept")).dropDuplicates(["doc_id"])
+    """Keep one document of each group of near copies: the one with the smallest id, if any has one."""
+    # Numbers can differ when rows are read again, so they are written with their rows.
+    numbered = write_parquet(documents.withColumn("row_key", F.monotonically_increasing_id()),
+                             run_dir(spark, "numbered"))
+    groups = near_texts.near_duplicates(numbered, id_column="row_key").select("row_key", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = groups.join(numbered.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(
+        F.min_by("row_key", order).alias("row_key"))
+    return _keep(numbered, first)
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Weigh the sources; documents of scarce ones are repeated, up to three times."""
-    return mixing.mixed_documents(documents, [5, 2, 1])
+    return mixing.mixed_documents(_keyed(documents), [5, 2, 1], id_column="row_key").drop("row_key")
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
