@@ -37,12 +37,13 @@ def _pack(rows: int):
     return batches
 
 
-def tile(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def tile(queries: np.ndarray, points: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, point) that can be among a query's ``k`` nearest of the tile.
 
     Both are unit rows. The product of two rows differs from that of their codes by no more
     than their distances from the codes allow. A point stays if its best possible product
-    reaches the k-th best guaranteed one, so no true neighbour is lost.
+    reaches the k-th best guaranteed one, so no true neighbour is lost. Pairs marked in
+    ``own`` are a query's own rows, however many; they neither stay nor take a place.
     """
     qc, qs, qe = quantised(queries)
     pc, ps, pe = quantised(points)
@@ -50,9 +51,9 @@ def tile(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, n
     about = (qc.astype(exact) @ pc.astype(exact).T) * qs[:, None] * ps
     slack = qe[:, None] + pe * (1 + qe[:, None]) + 1e-9
     if len(points) <= k:
-        return np.nonzero(np.ones(about.shape, bool))
-    least = np.partition(about - slack, len(points) - k, axis=1)[:, len(points) - k]
-    return np.nonzero(about + slack >= least[:, None])
+        return np.nonzero(~own)
+    least = np.partition(np.where(own, -np.inf, about - slack), len(points) - k, axis=1)[:, len(points) - k]
+    return np.nonzero((about + slack >= least[:, None]) & ~own)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id",
@@ -93,10 +94,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
                 asked, ids = read("query_ids", np.int64), read("ids", np.int64)
                 one = unit(read("queries", np.float64).reshape(-1, size))
                 two = unit(read("points", np.float64).reshape(-1, size))
-                # One place more, as a query can meet itself.
-                a, b = tile(one, two, k + 1)
-                other = asked[a] != ids[b]
-                a, b = a[other], b[other]
+                a, b = tile(one, two, asked[:, None] == ids, k)
                 scores = (one[a] * two[b]).sum(axis=1)
                 for q, score, i in zip(asked[a].tolist(), scores.tolist(), ids[b].tolist(), strict=True):
                     heap = best.setdefault(q, [])

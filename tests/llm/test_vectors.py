@@ -60,6 +60,15 @@ def test_nearest(vectors, rows):
     assert not [r for r in found if r.query_id >= 1000]
 
 
+def test_repeated_query_rows_take_no_place(vectors):
+    query = F.col("vec_id") == 7
+    repeated = vectors.union(vectors.filter(query).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(8))))
+                             .drop("copy"))
+    wanted = vector_search.nearest(vectors, query).collect()
+    assert len(wanted) == 5
+    assert sorted(vector_search.nearest(repeated, query).collect()) == sorted(wanted)
+
+
 def test_empty_tables(vectors):
     none = vectors.limit(0)
     assert near_vectors.near_duplicates(none).count() == 0
