@@ -21,8 +21,9 @@ from adtide.llm.words import batches, split
 
 _EDGES = b".,;:!?\"'()"
 _MOST = 8  # bytes saved beyond this count alike
-#: Toxic text's own words are in this share of its samples, and in no ordinary one.
-COMMON = 0.015
+#: Toxic text's own words are in this share of its samples, and in so many times the share of
+#: ordinary ones. Samples can be labelled wrongly, so such a word may well be in both.
+COMMON, TIMES = 0.015, 30
 #: The same for both dictionaries, whatever their size, so that only content tells them apart.
 _SETTINGS = dict(window_log=16, hash_log=15, chain_log=15, search_log=5, min_match=5,
                  strategy=zstandard.STRATEGY_GREEDY, write_content_size=False,
@@ -83,6 +84,14 @@ class Distance:
         return np.concatenate(out) if out else np.zeros((0, 2 * _MOST - 1))
 
 
+def typical(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> set[bytes]:
+    """The words that are common in toxic texts and far less so in ordinary ones."""
+    often, seen = (Counter(w for t in kind for w in t if len(w) >= 4) for kind in (toxic, ordinary))
+    least = max(2, round(COMMON * len(toxic)))
+    return {w for w, n in often.items()
+            if n >= least and n * len(ordinary) >= TIMES * seen[w] * len(toxic)}
+
+
 def train(toxic: list[str], ordinary: list[str]) -> tuple[Distance, Logistic | float]:
     """Dictionaries from three quarters of the samples, calibration on the others.
 
@@ -94,11 +103,10 @@ def train(toxic: list[str], ordinary: list[str]) -> tuple[Distance, Logistic | f
     learn = [[t for i, t in enumerate(kind) if i % 4] for kind in (toxic, ordinary)]
     words = [[{w.strip(_EDGES) for w in t.lower().encode().split()} for t in dict.fromkeys(kind)]
              for kind in learn]
-    seen = set().union(*words[1])
-    often = Counter(w for t in words[0] for w in t if len(w) >= 4 and w not in seen)
-    least = max(2, round(COMMON * len(words[0])))
-    own = [b" " + b" ".join(sorted(w for w in t if often[w] >= least)) + b" " for t in words[0]]
+    known = typical(*words)
+    own = [b" " + b" ".join(sorted(t & known)) + b" " for t in words[0]]
     parts = [t.lower().encode()[:4000] for t in learn[1]]
+    parts = [b" ".join(w for w in t.split() if w.strip(_EDGES) not in known) for t in parts]
     parts = [t[i:i + 1000] for t in parts for i in range(0, len(t), 1000)]
     distance = Distance(_dictionary(65536, parts, 64), _dictionary(4096, [t for t in own if len(t) > 8], 16))
     features = distance.features([*toxic[::4], *ordinary[::4]])

@@ -174,6 +174,16 @@ def test_toxicity(spark):
     assert alone == 0
 
 
+def test_toxicity_with_wrong_labels():
+    """Insults here are made up for the test, and so are the wrong labels."""
+    rng = random.Random(4)
+    toxic = [words(rng, 60) + " grobblet snarfwit " + words(rng, 9) + " grobblet" for _ in range(200)]
+    ordinary = [words(rng, 70) for _ in range(600)]
+    distance, model = toxicity.train(toxic[:140] + ordinary[:3], ordinary[3:500] + toxic[140:150])
+    assert (model(distance.features(toxic[150:])) >= 0.7).sum() >= 48
+    assert (model(distance.features(ordinary[500:])) >= 0.7).sum() <= 2
+
+
 def test_quality(spark):
     rng = random.Random(2)
     texts = [words(rng, 80) for _ in range(300)]
