@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from adtide.llm import crowds
 from adtide.llm.components import components, shortened
-from adtide.llm.words import batches, split
+from adtide.llm.words import LOWER, batches, split
 from adtide.session import run_dir, write_parquet
 
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-
 #: Each signature has one minimum per hash function. Each tree sorts by eight of them, and no
 #: two trees share their first four, which two documents must share to be compared. At a
 #: similarity of 0.75, all trees miss a pair once in 40,000 times.
@@ -48,7 +46,7 @@ def shingle_sets(texts: Iterable[str | None], width: int = 5) -> Iterator[np.nda
     fewer than ``width`` words has one shingle, all its words; one without words has none.
     """
     for held in batches(texts):
-        yield from _sets([t.encode().translate(_LOWER) for t in held], width)
+        yield from _sets([t.encode().translate(LOWER) for t in held], width)
 
 
 def _sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from adtide.llm import token_counts as counts
 from adtide.llm import (
+    clustering,
+    decontamination,
     mixing,
     near_texts,
     near_vectors,
@@ -93,3 +95,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
     found = toxicity.scores(documents, labels.filter(~held_out))
     return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the 64-dimensional vectors, with their inertia and final centroids."""
+    found, centroids = clustering.clusters(read_table(spark, folder, "embeddings"), 64, seed=3)
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row per cluster.
+    digests = centroids.select("cluster", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+                               .alias("centroid_sha256"))
+    about = inertia.join(digests, "cluster").crossJoin(
+        F.broadcast(inertia.agg(F.sum("cluster_inertia").alias("inertia"))))
+    return found.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat ten words in a row of which benchmark items, and how much."""
+    found = decontamination.contamination(*(read_table(spark, folder, t) for t in ("documents", "benchmark")))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (hit > 0).alias("contaminated"))

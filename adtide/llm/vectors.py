@@ -32,3 +32,15 @@ def unit(rows: np.ndarray) -> np.ndarray:
     """Rows scaled to length one; scaling by the largest part first avoids overflow."""
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
+
+
+def whole_parts(vectors: DataFrame, id_column: str, vector: str, scale: int, *others: Column) -> DataFrame:
+    """``id`` (long), ``v`` (``floor(scale * x)`` of each component, as longs) and ``others``.
+
+    Vectors that are null, or that hold a null or non-finite component, are left out.
+    """
+    v = vectors[vector].cast("array<double>")
+    fine = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return vectors.filter(fine).select(
+        vectors[id_column].cast("long").alias("id"),
+        F.transform(v, lambda x: F.floor(x * float(scale))).alias("v"), *others)

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: Lower-case letters of a-z for A-Z, other bytes as they are.
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 def batches(texts: Iterable[str | None], most_chars: int = 2_000_000) -> Iterator[list[str]]:
@@ -24,11 +26,13 @@ def batches(texts: Iterable[str | None], most_chars: int = 2_000_000) -> Iterato
         yield held
 
 
-def split(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, list[tuple[int, int]]]:
+def split(texts: list[bytes], apart: np.ndarray = _SPACE
+          ) -> tuple[list[bytes], np.ndarray, list[tuple[int, int]]]:
     """Words are runs of anything but ASCII white space. Returns the distinct ones, each
-    place's index into them, and where each text's places start and stop."""
+    place's index into them, and where each text's places start and stop. ``apart`` marks the
+    byte values between words, the newline among them."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    space = _SPACE[data]
+    space = apart[data]
     first = ~space
     first[1:] &= space[:-1]
     starts = np.flatnonzero(first)
