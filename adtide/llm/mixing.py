@@ -110,10 +110,9 @@ def mixed_documents(documents: DataFrame, weights: list[int], text: str = "text"
     words come never.
     """
     taken = mix(documents, weights, text, id_column, source).filter("size > 0").groupBy(
-        F.col(id_column).alias("mix_id")).agg(
-        F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("mix_copies"))
-    return (documents.join(taken.filter("mix_copies > 0"),
-                           documents[id_column].eqNullSafe(F.col("mix_id")))
-            .filter(F.regexp_like(documents[text], F.lit(WORD)))
-            .withColumn("mix_copy", F.explode(F.sequence(F.lit(1), "mix_copies")))
-            .select(*[documents[c] for c in documents.columns]))
+        F.col(id_column).alias("id")).agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("copies"))
+    # Documents travel as one column each, so their own column names can't clash.
+    rows = documents.select(F.struct("*").alias("document"), documents[id_column].alias("own"))
+    return (rows.filter(F.regexp_like(documents[text], F.lit(WORD)))
+            .join(taken.filter("copies > 0"), F.col("own").eqNullSafe(F.col("id")))
+            .select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*"))

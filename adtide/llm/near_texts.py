@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adtide.llm import crowds
 from adtide.llm.components import components, shortened
+from adtide.llm.key_filter import with_key
 from adtide.llm.words import LOWER, batches, split
 from adtide.session import run_dir, write_parquet
 
@@ -264,7 +265,7 @@ def _crowd_links(members: DataFrame, joined: DataFrame, source: DataFrame, width
         "crowd", "id", F.coalesce("component", "id").alias("component")), f"{folder}/members")
     split = members.groupBy("crowd").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     members = members.join(split.filter("low < high").select("crowd"), "crowd", "left_semi")
-    texts = source.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    texts = with_key(source, members.select("id").distinct()).dropDuplicates(["id"])
     return crowds.links(members, texts.mapInArrow(batches, "id long, items binary"), percent, folder)
 
 
@@ -321,8 +322,7 @@ def near_duplicates(documents: DataFrame, text: str = "text", id_column: str = "
     pairs = write_parquet(pairs, f"{folder}/pairs")
 
     ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = write_parquet(source.join(ends, "id", "left_semi").dropDuplicates(["id"]),
-                          f"{folder}/texts")
+    texts = write_parquet(with_key(source, ends).dropDuplicates(["id"]), f"{folder}/texts")
     links = write_parquet(confirmed(pairs.filter("first"), texts, width, percent),
                           f"{folder}/links-1")
     # Some rounds join most of each group; the pairs that they leave are merely confirmed too.

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtide.llm.key_filter import smallest_hashes
 from adtide.llm.linear import Logistic
 from adtide.llm.words import batches, split
 from adtide.session import run_dir, write_parquet
@@ -64,9 +65,10 @@ def describe(texts: Iterable[str | None], most: int = 300_000) -> Iterator[tuple
             places = index[a:b]
             n = max(1, b - a)
             again = float((places[1:] == places[:-1]).sum()) / n
-            # Long texts repeat words anyway, so this looks at stretches of 200.
-            distinct = np.mean([len(set(places[i:i + 200].tolist())) / min(200, n - i)
-                                for i in range(0, max(1, n - 100), 200)]) if b > a else 1
+            # Long texts repeat words anyway, so this looks at stretches of 200. A last one of up to
+            # 100 words belongs to the one before it.
+            cuts = [*range(200, n - 100, 200)]
+            distinct = np.mean([len(set(s.tolist())) / len(s) for s in np.split(places, cuts)]) if b > a else 1
             symbols, capitals, shouts, apart = about[places, 1:].sum(axis=0) / n
             measured = np.array([again, symbols, capitals, shouts, apart, 1 - distinct])
             votes = (measured >= bad) & (b - a >= 10)
@@ -126,7 +128,7 @@ def scores(documents: DataFrame, text: str = "text", id_column: str = "doc_id",
     votes = (codes[:, None] >> np.arange(len(LABELLERS)) & 1).astype(bool)
     good = posterior(votes, np.array([r[1] for r in counted], float)) if counted else codes
     meaning = dict(zip(codes.tolist(), good.tolist(), strict=True))
-    chosen = full.orderBy(F.xxhash64("features", "id")).limit(most_samples).select("votes", "features").collect()
+    chosen = smallest_hashes(full, most_samples, "features", "id").select("votes", "features").collect()
     read = lambda values: np.frombuffer(b"".join(values), np.float16).reshape(-1, BUCKETS).astype(float)
     model = Logistic(read([r[1] for r in chosen]), np.array([meaning[r[0]] for r in chosen])) if chosen else None
 

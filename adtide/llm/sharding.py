@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from adtide.session import run_dir, write_parquet
 
-#: A row's place along a dimension: 18 bits of its value, 22 of its text, 23 of its id.
-_VALUE, _TEXT, _ID = 18, 22, 23
+#: A row's place along a dimension: 18 bits of its value, 27 of its text, 18 of its id.
+_VALUE, _TEXT, _ID = 18, 27, 18
 _STEP = 15
 
 
 def text_order(column: Column) -> Column:
-    """A number that sorts strings by their first six bytes."""
-    start = F.rpad(F.encode(column, "UTF-8"), F.lit(6), F.lit("\x00").cast("binary"))
-    return F.conv(F.hex(start), 16, 10).cast("double")
+    """A number that sorts strings by their first four bytes, and tells longer ones apart."""
+    start = F.rpad(F.encode(column, "UTF-8"), F.lit(4), F.lit("\x00").cast("binary"))
+    return (F.conv(F.hex(start), 16, 10).cast("long") * 2 ** 20 + F.pmod(F.xxhash64(column), F.lit(2 ** 20))).cast("double")
 
 
 def shards(documents: DataFrame, dimensions: dict[str, Column], count: int, text: str = "text",
@@ -24,8 +24,9 @@ def shards(documents: DataFrame, dimensions: dict[str, Column], count: int, text
 
     Returns ``id_column``, ``size`` (UTF-8 bytes of the text, 0 if null, plus 1),
     ``text_crc32``, ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard). Null
-    metadata sorts first. Equal texts with equal metadata stay together unless a cut has to go
-    through them for balance. An empty table gives no rows.
+    metadata sorts first. Equal texts stay together, placed by the smallest metadata that any of
+    them has, unless they hold over half a percent of what is cut and the cut has to go through
+    them for balance. An empty table gives no rows.
 
     ``dimensions`` are numeric columns. Starting with all documents, each part is cut along the
     dimension in which it is widest (relative to the whole), at the weighted median of bytes, or
@@ -43,7 +44,11 @@ def shards(documents: DataFrame, dimensions: dict[str, Column], count: int, text
         F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row"),
         *(d.cast("double").alias(n) for n, d in zip(names, dimensions.values(), strict=True)),
         F.lit(0).alias("shard"), F.lit(count).alias("n"))
-    rows = write_parquet(rows, f"{folder}/level-0")
+    rows = write_parquet(rows, f"{folder}/rows")
+    copied = rows.groupBy("h").agg(F.count("*").alias("copies"), *(F.min(n).alias(f"{n}_all") for n in names))
+    own = [F.when(F.col("copies").isNull(), F.col(n)).otherwise(F.col(f"{n}_all")).alias(n) for n in names]
+    rows = write_parquet(rows.join(copied.filter("copies > 1"), "h", "left").select(
+        *(c for c in rows.columns if c not in names), *own), f"{folder}/level-0")
     low = {n: F.min(n).alias(f"{n}_low") for n in names}
     high = {n: F.max(n).alias(f"{n}_high") for n in names}
     whole = rows.agg(*low.values(), *high.values()).first()
@@ -76,11 +81,12 @@ def _cut(rows: DataFrame, names: list[str], width: dict[str, float]) -> DataFram
     parts = parts.select("shard", widest.alias("w"), goal.alias("goal"), "bytes")
     parts = parts.select("shard", "w.name", "w.low", "w.high", "goal", "bytes")
     value = F.coalesce(*(F.when(F.col("name") == n, F.col(n)) for n in names))
-    scaled = F.coalesce((value - F.col("low")) / (F.col("high") - F.col("low")), F.lit(0.0))
+    scaled = F.coalesce(F.try_divide(value - F.col("low"), F.col("high") - F.col("low")), F.lit(0.0))
     place = (F.shiftleft((scaled * ((1 << _VALUE) - 1)).cast("long"), _TEXT + _ID)
              .bitwiseOR(F.shiftleft(F.shiftrightunsigned("h", 64 - _TEXT), _ID))
              .bitwiseOR(F.shiftrightunsigned(F.xxhash64("id", "row"), 64 - _ID)))
-    placed = rows.join(parts, "shard", "left").withColumn(
+    # There are never more parts than shards. A join on the shard alone would put one in a task.
+    placed = rows.join(F.broadcast(parts), "shard", "left").withColumn(
         "place", F.when(F.col("name").isNotNull(), place))
     # (part, start of the range the cut lies in, bytes before it), refined step by step.
     open_ranges: dict[int, tuple[int, int]] = {}
@@ -108,7 +114,7 @@ def _cut(rows: DataFrame, names: list[str], width: dict[str, float]) -> DataFram
                .collect())  # one row per part
         open_ranges = {}
         for shard, (at, reached, size, total, goal) in hit:
-            if size * 4096 <= total or not shift:
+            if size * 4096 <= total or not shift or (shift <= _ID and size * 200 <= total):
                 with_it = reached - goal < goal - (reached - size)
                 done[shard] = ((at + with_it) << shift) - 1
             else:

@@ -16,6 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtide.llm.key_filter import smallest_hashes
 from adtide.llm.linear import Logistic
 from adtide.llm.words import batches, split
 
@@ -24,6 +25,8 @@ _MOST = 8  # bytes saved beyond this count alike
 #: Toxic text's own words are in this share of its samples, and in so many times the share of
 #: ordinary ones. Samples can be labelled wrongly, so such a word may well be in both.
 COMMON, TIMES = 0.015, 30
+#: The ordinary dictionary is trained on whole texts until they hold so many bytes.
+DICTIONARY_BYTES = 12_000_000
 #: The same for both dictionaries, whatever their size, so that only content tells them apart.
 _SETTINGS = dict(window_log=16, hash_log=15, chain_log=15, search_log=5, min_match=5,
                  strategy=zstandard.STRATEGY_GREEDY, write_content_size=False,
@@ -84,12 +87,17 @@ class Distance:
         return np.concatenate(out) if out else np.zeros((0, 2 * _MOST - 1))
 
 
-def typical(toxic: list[set[bytes]], ordinary: list[set[bytes]]) -> set[bytes]:
+def _words(text: str) -> set[bytes]:
+    return {w.strip(_EDGES) for w in text.lower().encode().split()}
+
+
+def typical(toxic: list[str], ordinary: list[str]) -> set[bytes]:
     """The words that are common in toxic texts and far less so in ordinary ones."""
-    often, seen = (Counter(w for t in kind for w in t if len(w) >= 4) for kind in (toxic, ordinary))
+    often = Counter(w for t in toxic for w in _words(t) if len(w) >= 4)
     least = max(2, round(COMMON * len(toxic)))
-    return {w for w, n in often.items()
-            if n >= least and n * len(ordinary) >= TIMES * seen[w] * len(toxic)}
+    often = {w: n for w, n in often.items() if n >= least}
+    seen = Counter(w for t in ordinary for w in _words(t) if w in often)
+    return {w for w, n in often.items() if n * len(ordinary) >= TIMES * seen[w] * len(toxic)}
 
 
 def train(toxic: list[str], ordinary: list[str]) -> tuple[Distance, Logistic | float]:
@@ -101,13 +109,16 @@ def train(toxic: list[str], ordinary: list[str]) -> tuple[Distance, Logistic | f
     if len(toxic) < 4 or len(ordinary) < 4:
         return Distance(b" " * 64, b" " * 64), float(len(toxic) > len(ordinary))
     learn = [[t for i, t in enumerate(kind) if i % 4] for kind in (toxic, ordinary)]
-    words = [[{w.strip(_EDGES) for w in t.lower().encode().split()} for t in dict.fromkeys(kind)]
-             for kind in learn]
-    known = typical(*words)
-    own = [b" " + b" ".join(sorted(t & known)) + b" " for t in words[0]]
-    parts = [t.lower().encode()[:4000] for t in learn[1]]
-    parts = [b" ".join(w for w in t.split() if w.strip(_EDGES) not in known) for t in parts]
-    parts = [t[i:i + 1000] for t in parts for i in range(0, len(t), 1000)]
+    known = typical(*(list(dict.fromkeys(kind)) for kind in learn))
+    own = [b" " + b" ".join(sorted(_words(t) & known)) + b" " for t in dict.fromkeys(learn[0])]
+    parts: list[bytes] = []
+    size = 0
+    for text in learn[1]:
+        if size >= DICTIONARY_BYTES:
+            break
+        text = b" ".join(w for w in text.lower().encode().split() if w.strip(_EDGES) not in known)
+        parts += [text[i:i + 1000] for i in range(0, len(text), 1000)]
+        size += len(text)
     distance = Distance(_dictionary(65536, parts, 64), _dictionary(4096, [t for t in own if len(t) > 8], 16))
     features = distance.features([*toxic[::4], *ordinary[::4]])
     labels = np.arange(len(features)) < len(toxic[::4])
@@ -115,28 +126,30 @@ def train(toxic: list[str], ordinary: list[str]) -> tuple[Distance, Logistic | f
 
 
 def samples(documents: DataFrame, labels: DataFrame, toxic: int, most: int, text: str,
-            id_column: str, longest: int = 20_000) -> list[str]:
+            id_column: str, longest: int) -> list[str]:
     """Up to ``most`` labelled texts of one kind, of at most ``longest`` bytes each, chosen by
     hash, so reruns agree."""
-    chosen = (labels.filter((F.col("toxic") == toxic) & F.col(id_column).isNotNull())
-              .select(id_column).distinct().orderBy(F.xxhash64(id_column)).limit(most))
+    chosen = smallest_hashes(labels.filter((F.col("toxic") == toxic) & F.col(id_column).isNotNull())
+                             .select(id_column).distinct(), most, id_column)
     found = (documents.select(id_column, text).filter(F.octet_length(text) <= longest)
              .join(chosen, id_column).orderBy(F.xxhash64(id_column), text).limit(most).collect())
     return [r[1] for r in found]
 
 
 def scores(documents: DataFrame, labels: DataFrame, text: str = "text", id_column: str = "doc_id",
-           threshold: float = 0.7, most_samples: int = 4000, row_key: str | None = None) -> DataFrame:
+           threshold: float = 0.7, most_samples: int = 4000, longest_sample: int = 20_000,
+           row_key: str | None = None) -> DataFrame:
     """``id_column``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) of every row.
 
     ``labels`` holds ``id_column`` and ``toxic`` (0, 1 or null) for some documents. Up to
-    ``most_samples`` toxic texts and twice as many others are taken to the driver to train on. Whole texts are
-    scored, word by word, where they lie; nothing is shuffled. Texts that are null or empty
+    ``most_samples`` toxic texts and twice as many others, of up to ``longest_sample`` bytes
+    each, are taken to the driver to train on. Whole texts of any length are scored, word by
+    word, where they lie; nothing is shuffled. Texts that are null or empty
     are scored like a text without evidence. If labels of one kind are missing, all scores
     are the same. With ``row_key``, that column names the rows of the result, for documents
     whose ids are missing or repeated.
     """
-    toxic, ordinary = (samples(documents, labels, kind, most, text, id_column)
+    toxic, ordinary = (samples(documents, labels, kind, most, text, id_column, longest_sample)
                        for kind, most in ((1, most_samples), (0, 2 * most_samples)))
     distance, model = train(toxic, ordinary)
 

@@ -125,6 +125,10 @@ class Decoder:
         return rest
 
 
+#: Digests are fed so many pre-tokens at a time.
+_RUN = 4096
+
+
 def round_trip(documents: DataFrame, vocabulary_path: str, text: str = "text",
                id_column: str = "doc_id", keep_ids: bool = False) -> DataFrame:
     """Encode every text and decode its tokens again.
@@ -154,13 +158,20 @@ def round_trip(documents: DataFrame, vocabulary_path: str, text: str = "text",
             for values, index, start, stop in table.batches(t.as_py() for t in part.column("text")):
                 counts, ids, texts = (list(x) for x in zip(*values, strict=True)) if values else ([], [], [])
                 for a, b in zip(start.tolist(), stop.tolist(), strict=True):
-                    places = index[a:b].tolist()
-                    all_ids = "".join(map(ids.__getitem__, places))[:-1]
-                    decoded = "".join(map(texts.__getitem__, places)).removesuffix(between)
-                    rows.append((sum(map(counts.__getitem__, places)),
-                                 hashlib.sha256(all_ids.encode()).hexdigest(),
-                                 hashlib.sha256(decoded.encode()).hexdigest())
-                                + ((np.fromstring(all_ids, np.int32, sep=" "),) if keep_ids else ()))
+                    of_ids, of_text, n, kept = hashlib.sha256(), hashlib.sha256(), 0, []
+                    for at in range(a, b, _RUN):
+                        places = index[at:min(at + _RUN, b)].tolist()
+                        n += sum(map(counts.__getitem__, places))
+                        some_ids = "".join(map(ids.__getitem__, places))
+                        decoded = "".join(map(texts.__getitem__, places))
+                        if keep_ids:
+                            kept.append(np.fromstring(some_ids, np.int32, sep=" "))
+                        if at + _RUN >= b:
+                            some_ids, decoded = some_ids[:-1], decoded.removesuffix(between)
+                        of_ids.update(some_ids.encode())
+                        of_text.update(decoded.encode())
+                    rows.append((n, of_ids.hexdigest(), of_text.hexdigest())
+                                + ((np.concatenate(kept or [np.zeros(0, np.int32)]),) if keep_ids else ()))
             columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 
 
@@ -27,3 +29,21 @@ def test_missing_and_repeated_ids(spark, out_root):
         assert documents.columns == ["doc_id", "text", "source"]
     rest = [(r.doc_id, r.text) for r in documents.collect() if r.doc_id is None or r.doc_id >= 900]
     assert sorted(rest, key=str) == sorted(good, key=str)
+
+
+def test_whole_run_with_clashing_columns(spark, out_root, vocabulary_path):
+    """From the tables to token ids; the documents have columns that the stages use themselves."""
+    rng = random.Random(2)
+    texts = [" ".join(rng.choice(["sun", "moon"]) + str(rng.randrange(90)) for _ in range(60)) for _ in range(80)]
+    rows = [(i, t, "a", i, i, "x", "y", i) for i, t in enumerate(texts + texts[:20])]
+    schema = ("doc_id long, text string, source string, row_key long, mix_id long, document string, id string, "
+              "copies long")
+    labels = [(i, 0) for i in range(50)]
+    for name, some in (("full", rows), ("empty", [])):
+        folder = f"{out_root}/{name}"
+        spark.createDataFrame(some, schema).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels if some else [], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        found = corpus_pipeline.run(spark, folder).collect()
+        encoder = Tokenizer.from_file(vocabulary_path)
+        assert {r.doc_id for r in found} == ({r[0] for r in rows[:80]} if some else set())
+        assert all(r.ids == encoder.encode(texts[r.doc_id], add_special_tokens=False).ids for r in found)

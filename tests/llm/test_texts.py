@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adtide.llm import (
+    key_filter,
     bpe,
     mixing,
     near_texts,
@@ -147,6 +148,62 @@ def test_mix(documents, rows):
     assert sorted(found) == sorted(mixing.mix(documents.repartition(5), [5, 2, 1]).collect())
 
 
+def test_mix_weights(spark):
+    """Three sources by weight 5, 2 and 1; the scarce one stops at three times its size."""
+    sizes = {"a": 30, "b": 400, "c": 300, None: 270}
+    rows = [(f"{s}{i}", "w " * 10, s) for s, n in sizes.items() for i in range(n // 10)]
+    found = mixing.mix(spark.createDataFrame(rows, "doc_id string, text string, source string"), [5, 2, 1]).collect()
+    source = {r[0]: r[2] for r in rows}
+    # 1000 words: a takes 90, and b, c and null share 910 by 2, 1 and 5.
+    wanted = {"a": 90, "b": 910 / 4, "c": 910 / 8, None: 910 * 5 / 8}
+    assert {source[r.doc_id]: r.target for r in found} == pytest.approx(wanted)
+    taken = defaultdict(int)
+    for r in found:
+        taken[source[r.doc_id]] += r.taken
+    assert taken == pytest.approx(wanted, abs=1)
+
+
+def test_shards_hold_sizes_checksums_and_copies(spark):
+    """Copies of a text differ in source, and long source names start alike."""
+    rng = random.Random(6)
+    texts = [words(rng, rng.randrange(5, 60)) + "é" for _ in range(3000)] + [None]
+    rows = [(i, texts[i % 3001] if i < 5000 else texts[rng.randrange(1000)], f"a long name {rng.randrange(4)}")
+            for i in range(6000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    found = sharding.shards(documents, {"source": sharding.text_order(documents["source"])}, 8).collect()
+    data = {i: (t or "").encode() for i, t, _ in rows}
+    assert {r.doc_id: (r["size"], r.text_crc32) for r in found} == {
+        i: (len(b) + 1, zlib.crc32(b)) for i, b in data.items()}
+    held, sizes = defaultdict(set), defaultdict(int)
+    for r in found:
+        held[data[r.doc_id]].add(r.shard)
+        sizes[r.shard] += r["size"]
+    assert all(len(s) == 1 for s in held.values())
+    assert max(sizes.values()) < 1.02 * min(sizes.values())
+
+
+def test_quality_reads_the_end_of_a_text():
+    fresh = " ".join(f"w{i}" for i in range(200))
+    votes = [v for v, _ in quality.describe([fresh + " a b c d e" * 20, fresh])]
+    seen = 1 << list(quality.LABELLERS).index("words seen before")
+    assert quality.LABELLERS["words seen before"] == 0.5 and not votes[1] & seen
+    assert next(iter(quality.describe(["x y z " * 20 + fresh[:300] + " a b c d e" * 40])))[0] & seen
+
+
+def test_only_rows_with_a_wanted_key_remain(spark):
+    rows = spark.range(5000).selectExpr("id", "cast(id as string) bucket", "id bitmap")
+    wanted = spark.createDataFrame([(i,) for i in [*range(0, 6000, 7), None]], "id long")
+    found = key_filter.with_key(rows, wanted)
+    assert sorted(r.id for r in found.collect()) == list(range(0, 5000, 7)) and found.columns == rows.columns
+
+
+def test_sample_is_the_same_in_every_run(spark):
+    rows = spark.range(20_000)
+    one = key_filter.smallest_hashes(rows, 300, "id").collect()
+    assert len(one) == 300 and one == key_filter.smallest_hashes(rows.repartition(7), 300, "id").collect()
+    assert key_filter.smallest_hashes(rows.limit(5), 300, "id").count() == 5
+
+
 def test_shards(documents, rows):
     found = sharding.shards(documents, {"length": F.col("n_chars"),
                                         "lang": sharding.text_order(documents["lang"])}, 5).collect()
