@@ -8,7 +8,7 @@ executor never takes more than one stage back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.llm import mixing, near_texts, quality, toxicity, transducer
@@ -16,18 +16,20 @@ from adtide.llm.queries import vocabulary_path
 from adtide.session import read_table, run_dir, write_parquet
 
 
-def _keyed(documents: DataFrame) -> DataFrame:
-    """The documents with a ``row_key`` made from id and text, as ids can be missing or repeated.
+def _keyed(documents: DataFrame, key: Column | None = None) -> DataFrame:
+    """What the operators read of the documents, a ``row_key``, and each whole as ``document``.
 
-    Rows that share a key are equal in both, so what holds for one holds for all.
+    Ids can be missing or repeated, so the key is made from id and text: rows that share it are
+    equal in both, and what holds for one holds for all. No column of the documents can clash.
     """
-    parts = F.to_json(F.struct("doc_id", "text"))
-    return documents.withColumn("row_key", F.unhex(F.sha2(parts, 256)))
+    if key is None:
+        key = F.unhex(F.sha2(F.to_json(F.struct("doc_id", "text")), 256))
+    return documents.select(key.alias("row_key"), "doc_id", "text", "source", F.struct("*").alias("document"))
 
 
 def _keep(keyed: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose ``row_key`` is among the chosen ones."""
-    return keyed.join(chosen.select("row_key").distinct(), "row_key", "left_semi").drop("row_key")
+    return keyed.join(chosen.select("row_key").distinct(), "row_key", "left_semi").select("document.*")
 
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +48,7 @@ def drop_low_quality(spark: SparkSession, documents: DataFrame, folder: str) ->
 def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id, if any has one."""
     # Numbers can differ when rows are read again, so they are written with their rows.
-    numbered = write_parquet(documents.withColumn("row_key", F.monotonically_increasing_id()),
-                             run_dir(spark, "numbered"))
+    numbered = write_parquet(_keyed(documents, F.monotonically_increasing_id()), run_dir(spark, "numbered"))
     groups = near_texts.near_duplicates(numbered, id_column="row_key").select("row_key", "component_id")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
     first = groups.join(numbered.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(
@@ -57,7 +58,7 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 def mix_sources(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Weigh the sources; documents of scarce ones are repeated, up to three times."""
-    return mixing.mixed_documents(_keyed(documents), [5, 2, 1], id_column="row_key").drop("row_key")
+    return mixing.mixed_documents(_keyed(documents), [5, 2, 1], id_column="row_key").select("document.*")
 
 
 def encode(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
