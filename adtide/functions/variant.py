@@ -15,31 +15,39 @@ Everything here builds Catalyst expressions; no Python runs per row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtide.functions.time import parse_instant
 
+# Names that this module adds to a body. A private-use character keeps them apart from a body's own.
+_OWN = "\ue000"
 # A variant holds numbers in exponent notation, or of more than 38 digits, as doubles. Such
-# literals are wrapped in an object with this one member before parsing, and keep their text.
-_LITERAL = "__number__"
-_LONG_NUMBER = (r'(?<=[{,\s])("[A-Za-z_][A-Za-z0-9_]*"\s*:\s*)'
-                r'(-?\d+(?:\.\d+)?[eE][+-]?\d+|-?(?=[\d.]{38})\d+(?:\.\d+)?)(?=\s*[,}])')
+# literals are wrapped in an object with one member before parsing, and keep their text. The
+# pattern goes from one to the next over everything between, strings as a whole.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_WHOLE = r"(?:0|[1-9]\d*+)"
+_LONG = (rf"-?+(?:{_WHOLE}(?:\.\d++)?+[eE][+-]?+\d++|(?=[\d.]{{38}}){_WHOLE}(?:\.\d++)?+)(?![\d.eE])")
+_LONG_NUMBER = rf'(?s)\G((?:[^"\d-]++|{_STRING}|(?!{_LONG})-?+\d++(?:\.\d++)?+)*+)({_LONG})'
 
 
 def parse_body(body: Column) -> Column:
-    """A JSON text as a variant; null when it isn't valid JSON or more text follows it."""
-    kept = F.regexp_replace(body, _LONG_NUMBER, f'$1{{"{_LITERAL}":"$2"}}')
-    # The parser ignores what follows a value, but not what follows it inside an array.
-    items = F.try_parse_json(F.concat(F.lit("["), kept, F.lit("]")))
-    alone = F.try_variant_get(items, "$[1]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
+    """A JSON text as a variant; null when it isn't valid JSON or more text follows it.
+
+    Of repeated member names the last counts (see :func:`adtide.session.use_json_rules`).
+    """
+    kept = F.regexp_replace(body, _LONG_NUMBER, f'$1{{"{_OWN}":"$2"}}')
+    # The parser ignores what follows a value, but then it doesn't get to the last member.
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), kept, F.lit(f',"{_OWN}":1}}')))
+    return F.when(F.try_variant_get(whole, f"$.{_OWN}", "int") == 1, F.try_variant_get(whole, "$.body", "variant"))
 
 
 def json_text(v: Column) -> Column:
     """A variant as JSON text, with long numbers as they were written."""
-    return F.regexp_replace(F.to_json(v), rf'\{{"{_LITERAL}":"([^"]*)"\}}', "$1")
+    return F.regexp_replace(F.to_json(v), rf'\{{"{_OWN}":"([^"]*)"\}}', "$1")
 
 
 def member(v: Column, name: str) -> Column:
@@ -47,17 +55,21 @@ def member(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-# JSON type of each leading word of ``schema_of_variant`` (``DECIMAL(5,2)`` → DECIMAL).
-_KIND_OF_SCHEMA = {
-    "VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "BIGINT": "integer",
-    "INT": "integer", "SMALLINT": "integer", "TINYINT": "integer", "DECIMAL": "number",
-    "DOUBLE": "number", "FLOAT": "number", "OBJECT": "object", "ARRAY": "array",
-    f"OBJECT<{_LITERAL}": "number",
-}
+def object_type(names: Sequence[str]) -> str:
+    """Type that reads some members of a JSON object at once (see :func:`is_object`)."""
+    return f"struct<{', '.join(f'`{n}`: variant' for n in (*names, _OWN))}>"
 
 
-def _kind_map() -> Column:
-    return F.create_map(*[F.lit(x) for pair in _KIND_OF_SCHEMA.items() for x in pair])
+def is_object(read: Column) -> Column:
+    """Whether a value read as an :func:`object_type` is one, and no long number."""
+    return read.isNotNull() & read[_OWN].isNull()
+
+
+# JSON type by the first two letters of ``schema_of_variant`` (``DECIMAL(5,2)``, ``ARRAY<...>``).
+_KIND_OF_SCHEMA = {
+    "VO": "null", "ST": "string", "BO": "boolean", "BI": "integer", "IN": "integer", "SM": "integer",
+    "TI": "integer", "DE": "number", "DO": "number", "FL": "number", "OB": "object", "AR": "array",
+}
 
 
 def kind(v: Column) -> Column:
@@ -66,8 +78,9 @@ def kind(v: Column) -> Column:
     One of 'null', 'string', 'integer', 'number', 'boolean', 'object', 'array';
     SQL null when the value is absent. ``v`` is evaluated once.
     """
-    head = F.regexp_extract(F.schema_of_variant(v), rf"^[A-Z]+(?:<{_LITERAL})?", 0)
-    return _kind_map()[head]
+    schema = F.replace(F.schema_of_variant(v), F.lit(f"OBJECT<`{_OWN}`"), F.lit("DECIMAL"))
+    kinds = F.create_map(*[F.lit(x) for pair in _KIND_OF_SCHEMA.items() for x in pair])
+    return kinds[F.substring(schema, 1, 2)]
 
 
 def _not(*kinds: str) -> list[str]:
@@ -92,7 +105,7 @@ def exact_decimal(v: Column) -> Column:
 
 
 def _decimal(v: Column, t: str) -> Column:
-    written = F.try_variant_get(v, f"$.{_LITERAL}", "string")
+    written = F.try_variant_get(v, f"$.{_OWN}", "string")
     return F.coalesce(F.try_variant_get(v, "$", t), written.try_cast(t))
 
 

@@ -49,10 +49,23 @@ def _jump(nodes: DataFrame, pending_limit: int | None) -> DataFrame:
         reach *= 2
 
 
+def dangling(pages: DataFrame) -> DataFrame:
+    """The pages with whether their ``next_token`` leads to no page that was requested with it."""
+    requested = pages.where(F.col("request_token").isNotNull()).select(
+        F.col("account_id").alias("_a"), F.col("stream").alias("_s"),
+        F.col("entity_id").alias("_e"), F.col("request_token").alias("_t")).distinct()
+    cond = ((pages["account_id"] == requested["_a"]) & (pages["stream"] == requested["_s"])
+            & pages["entity_id"].eqNullSafe(requested["_e"]) & (pages["next_token"] == requested["_t"]))
+    # ``requested`` is distinct per chain and token, so the left join never repeats a page.
+    return pages.join(requested, cond, "left").select(
+        *[pages[c] for c in pages.columns],
+        (F.col("next_token").isNotNull() & F.col("_t").isNull()).alias("dangling"))
+
+
 def chain_ends(pages_with_tokens: DataFrame) -> DataFrame:
     """One row per chain start: pages reached (each token once) and how the chain ends.
 
-    Input: pages with ``body_ok`` and ``next_token`` (see ``next_tokens``). End states:
+    Input: pages with ``body_ok`` and ``next_token`` (see ``adtide.sources.pages``). End states:
     'complete', 'unreadable', 'truncated' (a token with no fetched page) and 'loop'.
     """
     spark = pages_with_tokens.sparkSession

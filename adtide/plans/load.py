@@ -1,10 +1,10 @@
 """Load jobs: decode stored pages, validate, keep the latest record per key, write tables.
 
-Each stream is decoded once into a staged table in the run folder (typed columns,
-lineage and reason codes). The accepted table and the quarantine are both derived
-from that stage, so no page body is parsed twice and a lost executor only costs the
-stage's missing files. Report rows are kept only for entities accepted from the
-same extract (a left-semi join on the entity id).
+Every body is parsed once: its records are stored by stream in the run folder, with what is
+to know about their page. Each stream is typed once from there into a staged table (typed
+columns, lineage and reason codes), from which the accepted table and the quarantine are
+derived. A lost executor only costs a stage's missing files. Report rows are kept only for
+entities accepted from the same extract (a left-semi join on the entity id).
 """
 
 from __future__ import annotations
@@ -44,15 +44,20 @@ def table_columns(stream: str) -> list[str]:
 
 
 class StagedExtract:
-    """Decoded records of an extract's streams, staged once in a run folder."""
-
-    def __init__(self, spark: SparkSession, pages: DataFrame, root: str):
-        self.spark, self.pages, self.root = spark, pages, root
+    """An extract's records, stored by stream and typed once in a run folder."""
+
+    def __init__(self, spark: SparkSession, pages: DataFrame, root: str,
+                 streams: Sequence[str] | None = None):
+        """With ``streams``, only their pages are read."""
+        self.spark, self.root = spark, root
+        # Few streams, and records too wide to shuffle: each task writes its own files.
+        self.records = write_parquet(P.page_records(pages, streams), f"{root}/_records", ["stream"],
+                                     rebalance=False)
         self._decoded: dict[str, DataFrame] = {}
 
     def decoded(self, stream: str) -> DataFrame:
         if stream not in self._decoded:
-            self._decoded[stream] = write_parquet(P.decode_records(self.pages, stream),
+            self._decoded[stream] = write_parquet(P.typed_records(self.records, stream),
                                                   f"{self.root}/_decoded/{stream}")
         return self._decoded[stream]
 
@@ -73,24 +78,14 @@ class StagedExtract:
                                DECODED_ORDER)
         return latest.select(*table_columns(stream))
 
-    def quarantine(self, stream: str) -> DataFrame:
-        """Rejected pages and records of one stream, with reasons and their text."""
-        return P.rejected_pages(self.pages, (stream,)).unionByName(self.rejected_records(stream))
-
-    def full_quarantine(self) -> DataFrame:
-        """Rejected pages of every stream and rejected records of all six streams."""
-        out = P.rejected_pages(self.pages)
-        for stream in STREAMS:
-            out = out.unionByName(self.rejected_records(stream))
+    def quarantine(self, *streams: str) -> DataFrame:
+        """Rejected pages and records of some streams (default: all), with reasons and their text."""
+        records = self.records.where(F.col("stream").isin(*streams)) if streams else self.records
+        out = P.rejected_pages(records)
+        for stream in streams or STREAMS:
+            out = out.unionByName(P.rejected_records(self.decoded(stream), stream))
         return out
 
-    def rejected_records(self, stream: str) -> DataFrame:
-        return self.decoded(stream).where(F.size("_reasons") > 0).select(
-            F.lit(stream).alias("stream"), F.col("_account_id").alias("account_id"),
-            F.col("_entity_id").alias("entity_id"), F.col("_fetched_at").alias("fetched_at"),
-            F.col("_page_no").alias("page_no"), F.col("_pos").alias("pos"),
-            F.col("_reasons").alias("reasons"), F.col("_record").alias("text"))
-
 
 def write_stream_table(stage: StagedExtract, stream: str) -> DataFrame:
     """Write a stream's table (reports partitioned by report day) and return it read back."""
@@ -108,7 +103,8 @@ def load_stream(spark: SparkSession, folder: str, stream: str, account_ids=None,
     """Decode one stream from ``api_pages``; write its table and quarantine; return the table."""
     use_utc(spark)
     pages = scope_accounts(read_table(spark, folder, "api_pages"), account_ids)
-    stage = StagedExtract(spark, pages, run_dir(spark, f"load_{stream}", out_root))
+    needed = [s for s in (stream, STREAMS[stream].parent) if s]
+    stage = StagedExtract(spark, pages, run_dir(spark, f"load_{stream}", out_root), needed)
     write_parquet(stage.quarantine(stream), f"{stage.root}/quarantine")
     table = write_stream_table(stage, stream)
     publish(spark, f"load_{stream}", stage.root, out_root)
@@ -155,7 +151,7 @@ def full_refresh_sync(spark: SparkSession, folder: str, account_ids=None,
     use_utc(spark)
     pages = scope_accounts(read_table(spark, folder, "api_pages"), account_ids)
     stage = StagedExtract(spark, pages, run_dir(spark, "full_refresh_sync", out_root))
-    stored_q = write_parquet(stage.full_quarantine(), f"{stage.root}/quarantine")
+    stored_q = write_parquet(stage.quarantine(), f"{stage.root}/quarantine")
     written = []
     for stream in ENTITY_STREAMS + REPORT_STREAMS:
         n = write_stream_table(stage, stream).count()

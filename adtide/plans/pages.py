@@ -11,7 +11,7 @@ from adtide.functions import stats as ST
 from adtide.functions import variant as V
 from adtide.functions.names import column_name
 from adtide.functions.time import parse_instant
-from adtide.operators.chains import chain_ends
+from adtide.operators.chains import chain_ends, dangling
 from adtide.plans import load as LD
 from adtide.schemas import DATETIME_MEMBERS, ENTITY_STREAMS, REPORT_STREAMS, STREAMS
 from adtide.session import read_table, run_dir, ship_by_value, use_utc, write_parquet
@@ -137,8 +137,7 @@ def stats_to_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _entity_records(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = P.parse_pages(_pages(spark, folder), ENTITY_STREAMS)
-    return P.exploded_records(parsed)
+    return P.page_records(_pages(spark, folder), ENTITY_STREAMS).where("_pos is not null")
 
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +170,7 @@ def normalize_column_names(spark: SparkSession, folder: str) -> DataFrame:
 def _quarantine(spark: SparkSession, folder: str, job: str, out_root: str | None) -> DataFrame:
     """The written quarantine of all six streams (pages and records, with their text)."""
     stage = LD.StagedExtract(spark, _pages(spark, folder), run_dir(spark, job, out_root))
-    return write_parquet(stage.full_quarantine(), f"{stage.root}/quarantine")
+    return write_parquet(stage.quarantine(), f"{stage.root}/quarantine")
 
 
 def validate_records(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
@@ -203,7 +202,7 @@ def exact_stat_values(pages: DataFrame) -> DataFrame:
     ``overflow`` marks literals beyond the 20 integer digits a metric value may hold.
     """
     reports = pages.where(F.col("stream").isin(*REPORT_STREAMS))
-    readable = reports.where(F.try_parse_json(F.col("body")).isNotNull()).select(
+    readable = reports.where(V.parse_body(F.col("body")).isNotNull()).select(
         "account_id", "stream", "fetched_at", "page_no", "body")
     ship_by_value(literals)
     lits = readable.mapInArrow(literals.literal_batches, literals.LITERAL_SCHEMA)
@@ -215,7 +214,7 @@ def exact_stat_values(pages: DataFrame) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
     """Every top-level date-time string member of every record, parsed or flagged."""
-    recs = P.exploded_records(P.parse_pages(_pages(spark, folder)))
+    recs = P.page_records(_pages(spark, folder)).where("_pos is not null")
     members = F.array(*[F.struct(F.lit(m).alias("field"), V.member(F.col("_rec"), m).alias("v"))
                         for m in DATETIME_MEMBERS])
     exploded = recs.select("account_id", "stream", "fetched_at", "page_no",
@@ -229,43 +228,15 @@ def parse_timestamps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_tokens(pages: DataFrame) -> DataFrame:
-    """Pages with ``body_ok`` and the ``next_token`` that continues their request chain.
-
-    Listings carry the token in ``next_page``; reports in ``next_page`` or else
-    ``continuation_token``. A null, absent or empty token, or the number 0, ends the
-    chain (null). Numbers are kept as their decimal text.
-    """
-    doc = F.try_parse_json(F.col("body"))
-    parsed = pages.withColumn("_doc", doc)
-    nxt, cont = V.member(F.col("_doc"), "next_page"), V.member(F.col("_doc"), "continuation_token")
-    nk = V.kind(nxt)
-    is_report = F.col("stream").isin(*REPORT_STREAMS)
-    tok = F.when(is_report & (nk.isNull() | (nk == "null")), cont).otherwise(nxt)
-    staged = parsed.withColumn("_tok", tok)
-    tk = V.kind(F.col("_tok"))
-    numeric = tk.isin("integer", "number")
-    text = (F.when(tk == "string", V.as_text(F.col("_tok")))
-            .when(numeric, F.to_json(F.col("_tok"))))
-    ends = ((tk == "string") & (text == "")) | (numeric & (V.exact_decimal(F.col("_tok")) == 0))
-    return staged.select(*pages.columns, F.col("_doc").isNotNull().alias("body_ok"),
-                         F.when(~F.coalesce(ends, F.lit(False)), text).alias("next_token"))
+    """Pages with ``body_ok`` and the ``next_token`` that continues their request chain."""
+    return P.only_pages(P.page_records(pages)).drop("has_path", "body", "_pos", "_rec")
 
 
 def next_page_token(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's next token, flagged when no fetched page was requested with it."""
-    pages = _pages(spark, folder)
-    toks = next_tokens(pages)
-    requested = pages.where(F.col("request_token").isNotNull()).select(
-        F.col("account_id").alias("_a"), F.col("stream").alias("_s"),
-        F.col("entity_id").alias("_e"), F.col("request_token").alias("_t")).distinct()
-    cond = ((toks["account_id"] == requested["_a"]) & (toks["stream"] == requested["_s"])
-            & toks["entity_id"].eqNullSafe(requested["_e"]) & (toks["next_token"] == requested["_t"]))
-    # ``requested`` is distinct per chain and token, so the left join never repeats a page.
-    joined = toks.join(requested, cond, "left")
-    keys = ["account_id", "stream", "entity_id", "page_no", "request_token", "fetched_at"]
-    return joined.select(*keys, "body_ok", "next_token",
-                         (F.col("next_token").isNotNull() & F.col("_t").isNull())
-                         .alias("dangling"))
+    return dangling(next_tokens(_pages(spark, folder))).select(
+        "account_id", "stream", "entity_id", "page_no", "request_token", "fetched_at", "body_ok",
+        "next_token", "dangling")
 
 
 def page_chain_order(spark: SparkSession, folder: str) -> DataFrame:

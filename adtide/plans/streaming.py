@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtide.functions.time import report_bounds
-from adtide.plans.load import table_columns
 from adtide.session import read_table, run_dir, use_utc
 from adtide.streaming import events as SE
 from adtide.streaming import pages as SP
@@ -41,11 +40,9 @@ def stream_ingest_pages(spark: SparkSession, folder: str, out_root: str | None =
     """Decode arriving pages of all six streams; return the appended ad records."""
     use_utc(spark)
     root = _state_folder(spark, "stream_ingest_pages", out_root)
-    for q in SP.start_page_ingest(spark, source_path(folder, "api_pages"), root,
-                                  f"{root}/_checkpoint",
-                                  max_files_per_trigger=max_files_per_trigger):
-        q.awaitTermination()
-    return spark.read.parquet(f"{root}/ads").select(*table_columns("ads"), "_page_no", "_pos")
+    SP.start_page_ingest(spark, source_path(folder, "api_pages"), root, f"{root}/_checkpoint",
+                         max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    return SP.ingested(spark, root, "ads")
 
 
 def _live(spark: SparkSession, folder: str, grain: str, job: str, out_root: str | None,

@@ -23,6 +23,11 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def use_json_rules(spark: SparkSession) -> None:
+    """Read JSON objects that repeat a member name; the last one counts, as in most readers."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
@@ -87,20 +92,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                  rebalance: bool = True) -> DataFrame:
     """Write ``df`` to a new folder and return the table read back from it.
 
     The folder must not exist yet; partition columns come back last, so the caller's
-    column order is restored.
+    column order is restored. Without ``rebalance``, each task writes a file per partition
+    value where it is, which suits few values and rows too wide to shuffle.
     """
-    if partition_by:
+    if partition_by and rebalance:
         # Rebalance lets adaptive execution cluster rows of one partition value into few
         # files while still splitting a value too large for one task.
-        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists") \
-            .partitionBy(*partition_by)
-    else:
-        writer = df.write.mode("errorifexists")
-    writer.parquet(path)
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(path)
     # With the schema given, a table without rows (and so without files) reads back too.
     back = df.sparkSession.read.schema(nullable(df.schema)).parquet(path)
     return back.select(*[back[c].cast(nullable(df.schema[c].dataType)).alias(c)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtide.schemas import API_PAGE
-from adtide.sources.pages import decode_records, rejected_pages
+from adtide.sources.pages import decode_records, page_records, rejected_pages
 
 T0 = _dt.datetime(2026, 1, 2, tzinfo=_dt.timezone.utc)
 UTC = _dt.timezone.utc
@@ -90,7 +90,7 @@ def test_report_reasons_and_exact_values(spark):
 
 def test_rejected_pages(spark):
     got = {(r["stream"], r["page_no"]): list(r["reasons"])
-           for r in rejected_pages(_pages(spark)).collect()}
+           for r in rejected_pages(page_records(_pages(spark))).collect()}
     assert got == {("campaigns", 1): ["unreadable_body"], ("ads", 0): ["missing_path"]}
 
 
