@@ -82,6 +82,10 @@ def in_range(ts: Column, start: _dt.date, end: _dt.date) -> Column:
     return (ts >= F.lit(lo)) & (ts < F.lit(hi))
 
 
+#: Pattern that renders a date as a request's bound, like :func:`render_bound`.
+MIDNIGHT = "yyyy-MM-dd'T'00:00:00'Z'"
+
+
 def render_bound(day: _dt.date) -> str:
     """A bound as the request renders it: ``YYYY-MM-DDT00:00:00Z``."""
     return f"{day.isoformat()}T00:00:00Z"

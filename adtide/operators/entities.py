@@ -20,11 +20,14 @@ DECODED_ORDER = ("_fetched_at", "_page_no", "_pos")
 
 def latest_by_key(df: DataFrame, key: Sequence[str] = ("id",),
                   order: Sequence[str] = LANDED_ORDER) -> DataFrame:
-    """One row per key: the row greatest in ``order`` (later fetch, page, position)."""
+    """One row per key: the row greatest in ``order`` (later fetch, page, position).
+
+    Rows that are equal in that too are told apart by a hash, so reruns agree.
+    """
     cols = df.columns
     latest = df.groupBy(*key).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]),
-                 F.struct(*[F.col(c) for c in order])).alias("_row"))
+                 F.struct(*[F.col(c) for c in order], F.xxhash64(*cols))).alias("_row"))
     return latest.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 

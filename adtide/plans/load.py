@@ -67,13 +67,17 @@ class StagedExtract:
     def accepted_ids(self, stream: str) -> DataFrame:
         return self.accepted(stream).select(F.col("id").alias("_parent_id")).distinct()
 
-    def table(self, stream: str) -> DataFrame:
-        """One accepted row per key (latest fetch, then page, then position)."""
-        st = STREAMS[stream]
+    def kept(self, stream: str) -> DataFrame:
+        """Accepted rows; those of reports only if their entity was accepted too."""
         rows = self.accepted(stream)
-        if st.is_report:
-            parents = self.accepted_ids(st.parent)
+        if STREAMS[stream].is_report:
+            parents = self.accepted_ids(STREAMS[stream].parent)
             rows = rows.join(parents, rows["entity_id"] == parents["_parent_id"], "left_semi")
+        return rows
+
+    def table(self, stream: str) -> DataFrame:
+        """One accepted row per key (latest fetch, then page, then position)."""
+        st, rows = STREAMS[stream], self.kept(stream)
         latest = latest_by_key(rows.drop("_reasons", "_record", "_entity_id"), st.key,
                                DECODED_ORDER)
         return latest.select(*table_columns(stream))

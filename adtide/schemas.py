@@ -1,7 +1,7 @@
 """Declared record schemas of the six extract streams, plus the event log.
 
 Every column is nullable in Spark; the declared constraints (required members,
-metric names, date-time format) are enforced by :mod:`adtide.operators.validate`.
+metric names, date-time format) are enforced by :mod:`adtide.sources.pages`.
 Money stays in integer micro-units, durations in milliseconds, metric values are
 exact decimals.
 """
@@ -109,6 +109,16 @@ class Stream:
     entity_type: str | None = None
     parent: str | None = None
 
+    @property
+    def replication_key(self) -> str:
+        """The column by which a stream is loaded incrementally."""
+        return "start_time" if self.is_report else "updated_at"
+
+    @property
+    def account(self) -> str:
+        """The column of the stored table that names a record's account."""
+        return "id" if self.name == "ad_accounts" else "_account_id"
+
 
 STREAMS: dict[str, Stream] = {
     "ad_accounts": Stream("ad_accounts", AD_ACCOUNT, None, ("id",)),
