@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtide.functions.time import day_start
-from adtide.operators.entities import join_hierarchy, latest_by_key
-from adtide.operators.events import counted_events
-from adtide.operators.metrics import (ADDITIVE_COLUMNS, metric_columns, money, pack_stats,
+from adtide.operators.entities import ad_set_targeting_long, join_hierarchy, latest_by_key
+from adtide.operators.events import clean_events, counted_events, filter_report_range
+from adtide.operators.metrics import (ADDITIVE_COLUMNS, metric_columns, money, pack_stats, ratio,
                                       regroup, rollup, user_facts)
 
 REPORT_COLUMNS = ("entity_type", "entity_id", "entity_name", "entity_status", "start_time",
@@ -138,3 +138,46 @@ def account_daily_spend(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,
                     money(F.col("cost_micros")).alias("spend"),
                     F.col("impressions").cast("long").alias("impressions"),
                     F.col("clicks").cast("long").alias("clicks")))
+
+
+def targeting_performance(events: DataFrame, ads: DataFrame, ad_sets: DataFrame, start: _dt.date,
+                          end: _dt.date) -> DataFrame:
+    """All 22 metrics for every value that an account's ad sets target, over the whole range.
+
+    Events are first summed per ad set and user, so a value that many ad sets share multiplies
+    those sums and not the log. A user counts once for a value, whatever ad set reached them.
+    """
+    key = ["account_id", "dimension", "value"]
+    owner = latest_by_key(ad_sets.select("id", "_account_id", "_fetched_at")).select(
+        F.col("id").alias("ad_set_id"), F.col("_account_id").alias("account_id"))
+    targeted = ad_set_targeting_long(ad_sets).join(owner, "ad_set_id")
+    facts = regroup(ad_facts(events, start, end).join(ad_to_ad_set(ads, ad_sets), "ad_id"), ["ad_set_id"])
+    sums = rollup(regroup(facts.join(targeted, "ad_set_id"), key), key)
+    rows = targeted.groupBy(*key).agg(F.count("*").alias("ad_sets")).join(sums, key, "left")
+    rows = rows.fillna(0, [c for c in sums.columns if c not in key])
+    return rows.select(*key, "ad_sets", pack_stats(metric_columns(rows)).alias("stats"))
+
+
+def campaign_audience_overlap(events: DataFrame, ads: DataFrame, ad_sets: DataFrame, campaigns: DataFrame,
+                              start: _dt.date, end: _dt.date) -> DataFrame:
+    """Users that every two campaigns of an account both reached, and their share of each audience.
+
+    Users who saw the same campaigns are counted together before pairs are made, so pairs grow
+    with the combinations that occur and not with the users.
+    """
+    seen = clean_events(filter_report_range(events, start, end)).where(
+        (F.col("event_type") == "IMPRESSION") & F.col("user_id").isNotNull()).select("ad_id", "user_id").distinct()
+    owner = latest_by_key(campaigns.select("id", "_account_id", "_fetched_at")).select(
+        F.col("id").alias("campaign_id"), F.col("_account_id").alias("account_id"))
+    audience = (seen.join(ad_to_campaign(ads, ad_sets, campaigns), "ad_id").join(owner, "campaign_id")
+                .select("account_id", "campaign_id", "user_id").distinct())
+    together = (audience.groupBy("account_id", "user_id").agg(F.array_sort(F.collect_set("campaign_id")).alias("all"))
+                .where(F.size("all") > 1).groupBy("account_id", "all").agg(F.count("*").alias("users")))
+    pairs = (together.select("account_id", "users", "all", F.posexplode("all").alias("at", "campaign_a"))
+             .withColumn("campaign_b", F.explode(F.expr("slice(all, at + 2, size(all))")))
+             .groupBy("account_id", "campaign_a", "campaign_b").agg(F.sum("users").alias("shared_users")))
+    sizes = audience.groupBy("campaign_id").agg(F.count("*").alias("users"))
+    for side in "ab":
+        pairs = pairs.join(sizes.toDF(f"campaign_{side}", f"users_{side}"), f"campaign_{side}")
+    return pairs.select("account_id", "campaign_a", "campaign_b", "users_a", "users_b", "shared_users",
+                        *[ratio(F.col("shared_users"), F.col(f"users_{s}")).alias(f"share_{s}") for s in "ab"])

@@ -14,11 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtide.functions.stats import metric_value
 from adtide.functions.time import utc_day
-from adtide.operators.entities import DECODED_ORDER, latest_by_key
+from adtide.operators.entities import DECODED_ORDER, join_hierarchy, latest_by_key
 from adtide.schemas import ENTITY_STREAMS, REPORT_STREAMS, STREAMS
 from adtide.session import publish, read_table, run_dir, use_utc, write_parquet
 from adtide.sources import pages as P
+from adtide.vocab import METRIC_NAMES
 
 QUARANTINE_COLUMNS = ("stream", "account_id", "entity_id", "fetched_at", "page_no", "pos",
                       "reasons", "text")
@@ -145,6 +147,36 @@ def load_campaign_daily_report(spark: SparkSession, folder: str) -> DataFrame:
     return load_stream(spark, folder, "campaign_daily_report")
 
 
+def ad_reporting_table(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Every delivered ad day as one flat row: metrics, names up to the account, and currency.
+
+    Links that lead nowhere leave nulls; no report row is lost or repeated. The table and the
+    quarantine of the extract are written to a new folder.
+    """
+    use_utc(spark)
+    streams = [*ENTITY_STREAMS, "ads_daily_report"]
+    stage = StagedExtract(spark, read_table(spark, folder, "api_pages"), run_dir(spark, "ad_reporting_table", out_root),
+                          streams)
+    write_parquet(stage.quarantine(*streams), f"{stage.root}/quarantine")
+    accounts, campaigns, ad_sets, ads = (stage.table(s) for s in ENTITY_STREAMS)
+
+    def named(rows: DataFrame, level: str, *more: str) -> DataFrame:
+        return rows.select(F.col("id").alias(f"{level}_id"), F.col("name").alias(f"{level}_name"), *more)
+
+    about = (join_hierarchy(ads, ad_sets, campaigns).join(named(ads, "ad"), "ad_id")
+             .join(named(ad_sets, "ad_set"), "ad_set_id", "left")
+             .join(named(campaigns, "campaign", "objective", "purchase_order"), "campaign_id", "left")
+             .join(named(accounts, "account", "currency_code"), "account_id", "left"))
+    days = stage.table("ads_daily_report").select(
+        F.col("entity_id").alias("ad_id"), "start_time", "end_time",
+        *[metric_value(F.col("stats"), m).alias(m.lower()) for m in METRIC_NAMES])
+    table = days.join(about, "ad_id", "left").select(
+        "ad_id", "start_time", "end_time", "ad_name", "ad_set_id", "ad_set_name", "campaign_id", "campaign_name",
+        "objective", "purchase_order", "account_id", "account_name", "currency_code",
+        *[m.lower() for m in METRIC_NAMES])
+    return write_parquet(table, f"{stage.root}/ad_reporting_table")
+
+
 def full_refresh_sync(spark: SparkSession, folder: str, account_ids=None,
                       out_root: str | None = None) -> DataFrame:
     """Decode all six streams of one extract, write their tables and the quarantine.

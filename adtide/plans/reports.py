@@ -143,3 +143,17 @@ def account_daily_spend(spark: SparkSession, folder: str, start_date=None,
     events, ads, ad_sets, campaigns, accounts = _inputs(
         spark, folder, "ad_events", "ads", "ad_sets", "campaigns", "ad_accounts")
     return rp.account_daily_spend(events, ads, ad_sets, campaigns, accounts, start, end)
+
+
+def targeting_performance(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    """All 22 metrics for every value that an account's ad sets target."""
+    start, end = report_bounds(start_date, end_date)
+    events, ads, ad_sets = _inputs(spark, folder, "ad_events", "ads", "ad_sets")
+    return rp.targeting_performance(events, ads, ad_sets, start, end)
+
+
+def campaign_audience_overlap(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    """Users shared by every two campaigns of an account."""
+    start, end = report_bounds(start_date, end_date)
+    tables = _inputs(spark, folder, "ad_events", "ads", "ad_sets", "campaigns")
+    return rp.campaign_audience_overlap(*tables, start, end)

@@ -37,6 +37,7 @@ JOBS = {
     "campaign_daily_report": reports.campaign_daily_report,
     "ad_set_daily_report": reports.ad_set_daily_report,
     "campaign_lifetime_totals": reports.campaign_lifetime_totals,
+    "campaign_audience_overlap": reports.campaign_audience_overlap,
     "next_page_token": pages.next_page_token,
     "filter_accounts": pages.pages_of_listed_accounts,
     "post_process": entities.post_process,
