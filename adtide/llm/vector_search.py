@@ -90,7 +90,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "
         for part in parts:
             for row in range(part.num_rows):
                 size = part["size"][row].as_py()
-                read = lambda c, t: np.frombuffer(part[c][row].as_buffer(), t)  # noqa: B023
+                read = lambda c, t: np.frombuffer(part[c][row].as_buffer(), t)
                 asked, ids = read("query_ids", np.int64), read("ids", np.int64)
                 one = unit(read("queries", np.float64).reshape(-1, size))
                 two = unit(read("points", np.float64).reshape(-1, size))
