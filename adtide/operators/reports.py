@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from adtide.functions.time import day_start
 from adtide.operators.entities import ad_set_targeting_long, join_hierarchy, latest_by_key
 from adtide.operators.events import clean_events, counted_events, filter_report_range
-from adtide.operators.metrics import (ADDITIVE_COLUMNS, metric_columns, money, pack_stats, ratio,
-                                      regroup, rollup, user_facts)
+from adtide.operators.history import versions
+from adtide.operators.metrics import (ADDITIVE_COLUMNS, event_amounts, metric_columns, money, pack_stats,
+                                      ratio, regroup, rollup, user_facts)
 
 REPORT_COLUMNS = ("entity_type", "entity_id", "entity_name", "entity_status", "start_time",
                   "end_time", "stats")
@@ -158,6 +159,28 @@ def targeting_performance(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,
     return rows.select(*key, "ad_sets", pack_stats(metric_columns(rows)).alias("stats"))
 
 
+def ad_set_change_effect(events: DataFrame, ads: DataFrame, ad_sets: DataFrame, start: _dt.date,
+                         end: _dt.date) -> DataFrame:
+    """All 22 metrics of each version of an ad set's settings, for the time it was in force.
+
+    Events before the first version belong to it. Each ad carries the start times of its ad
+    set's versions, of which there are few, so an event finds its version without a range join.
+    """
+    key = ["ad_set_id", "number"]
+    history = versions(ad_sets).select(F.col("id").alias("ad_set_id"), "valid_from", "valid_to", "changed_columns")
+    starts = history.groupBy("ad_set_id").agg(F.array_sort(F.collect_list("valid_from")).alias("starts"))
+    by_ad = ad_to_ad_set(ads, ad_sets).join(starts, "ad_set_id")
+    number = F.greatest(F.lit(1), F.size(F.filter("starts", lambda s: s <= F.col("ts"))))
+    sums = rollup(counted_events(events, start, end).join(by_ad, "ad_id").withColumn("number", number)
+                  .groupBy(*key, "user_id").agg(*event_amounts()), key)
+    numbered = starts.select("ad_set_id", F.posexplode("starts").alias("at", "valid_from")).select(
+        "ad_set_id", "valid_from", (F.col("at") + 1).alias("number"))
+    rows = history.join(numbered, ["ad_set_id", "valid_from"]).join(sums, key, "left")
+    rows = rows.fillna(0, [c for c in sums.columns if c not in key])
+    return rows.select("ad_set_id", "valid_from", "valid_to", "changed_columns",
+                       pack_stats(metric_columns(rows)).alias("stats"))
+
+
 def campaign_audience_overlap(events: DataFrame, ads: DataFrame, ad_sets: DataFrame, campaigns: DataFrame,
                               start: _dt.date, end: _dt.date) -> DataFrame:
     """Users that every two campaigns of an account both reached, and their share of each audience.

@@ -152,6 +152,13 @@ def targeting_performance(spark: SparkSession, folder: str, start_date=None, end
     return rp.targeting_performance(events, ads, ad_sets, start, end)
 
 
+def ad_set_change_effect(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    """All 22 metrics before and after each change to an ad set's settings."""
+    start, end = report_bounds(start_date, end_date)
+    events, ads, ad_sets = _inputs(spark, folder, "ad_events", "ads", "ad_sets")
+    return rp.ad_set_change_effect(events, ads, ad_sets, start, end)
+
+
 def campaign_audience_overlap(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Users shared by every two campaigns of an account."""
     start, end = report_bounds(start_date, end_date)

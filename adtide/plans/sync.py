@@ -13,9 +13,10 @@ from adtide.operators import merge as MG
 from adtide.operators.backfill import missing_ranges
 from adtide.operators.entities import latest_by_key
 from adtide.operators.events import clean_events, filter_report_range
+from adtide.operators.history import snapshot_versions
 from adtide.operators.reports import ad_to_campaign
 from adtide.plans.load import StagedExtract, scope_accounts
-from adtide.schemas import REPORT_STREAMS, STREAMS
+from adtide.schemas import ENTITY_STREAMS, REPORT_STREAMS, STREAMS
 from adtide.session import current_run, publish, read_table, run_dir, use_utc, write_parquet
 
 #: Streams whose listings show which records still exist.
@@ -82,6 +83,31 @@ def changes_of(stage: StagedExtract, stored: DataFrame, stream: str) -> DataFram
         F.coalesce("c", F.lit(False)).alias("listing_complete"))
 
 
+def snapshot_history(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Every version of accounts, campaigns, ad sets and ads, over stored fetches and a new extract.
+
+    A record that a complete listing no longer shows ends with that listing; accounts are never
+    taken as removed. Writes a history table per stream with all columns of its records, and
+    returns what they have in common.
+    """
+    use_utc(spark)
+    root = run_dir(spark, "snapshot_history", out_root)
+    stage = StagedExtract(spark, read_table(spark, folder, "api_pages"), f"{root}/_extract", ENTITY_STREAMS)
+    listed_at = stage.records.groupBy("stream", "account_id").agg(F.max("fetched_at").alias("gone_at"))
+    written = []
+    for name in ENTITY_STREAMS:
+        stored = read_table(spark, folder, name)
+        gone = spark.createDataFrame([], "id string, gone_at timestamp")
+        if name in LISTED:
+            gone = changes_of(stage, latest_by_key(stored), name).where("change = 'missing' and listing_complete").join(
+                listed_at, ["stream", "account_id"]).select("id", "gone_at")
+        history = write_parquet(snapshot_versions(stored, stage.table(name), gone), f"{root}/{name}.parquet")
+        written.append(history.select(F.lit(name).alias("stream"), "id", "valid_from", "valid_to", "changed_columns",
+                                      "removed"))
+    publish(spark, "snapshot_history", root, out_root)
+    return reduce(DataFrame.unionByName, written)
+
+
 def report_backfill(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     """Date ranges to request again: active days of ads and campaigns without a delivered report.
 
