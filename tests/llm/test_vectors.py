@@ -48,6 +48,34 @@ def test_near_duplicates(vectors, rows, block):
     assert all(r.kept == (r.vec_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("lean", [0.0, 1.0])
+@pytest.mark.parametrize("count", [256, 1024])
+def test_index_narrows_the_search(lean, count):
+    """Also where all vectors lean to one direction, few meet by chance, and near ones do."""
+    rng = np.random.default_rng(5)
+    unit = near_vectors.unit
+    draw = lambda n: unit(rng.normal(size=(n, 64)) + lean * np.eye(64)[0] * 8)
+    index = near_vectors.fit_index(draw(1000), 0.93, count)
+    one = draw(2000)
+    aside = rng.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(axis=1, keepdims=True) * one)
+    near = index.describe(one)
+    share = lambda other: ((near[:, :, None] == other[:, None, :]).sum(axis=(1, 2)) >= 2).mean()
+    assert share(index.describe(0.93 * one + (1 - 0.93 ** 2) ** 0.5 * aside)) > 0.985
+    assert share(np.roll(near, 1, axis=0)) < 0.12
+    assert np.bincount(near.ravel()).max() < 0.2 * len(near)
+
+
+def test_copies_count_as_links(spark):
+    """Made-up copies of two near vectors, one row twice, and an id that has two vectors."""
+    one, two, far = [1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 0.0, 1.0]
+    rows = [(5, one), (3, one), (3, one), (4, two), (9, two), (7, far), (8, far), (9, far)]
+    found = near_vectors.near_duplicates(spark.createDataFrame(
+        [(i, v, 1) for i, v in rows], "vec_id long, embedding array<float>, label int")).distinct().collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        3: (3, 3), 5: (3, 3), 4: (3, 3), 7: (2, 3), 8: (2, 3), 9: (5, 3)}
+
+
 def test_nearest(vectors, rows):
     good, points = _good(rows)
     found = vector_search.nearest(vectors, F.col("vec_id") % 7 == 0, query_rows=8, point_rows=32,
