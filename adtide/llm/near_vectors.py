@@ -57,7 +57,7 @@ def fit_index(sample: np.ndarray, cosine: float, most_points: int, found: float
     choices = []
     for centre in (np.zeros(size), sample.mean(axis=0)):
         counts = [most_points >> n for n in range(most_points.bit_length() - 1)]
-        for count, nearest in ((c, n) for c in counts for n in (6, 8, 10, 12) if n <= c // 2 or c == 2):
+        for count, nearest in ((c, n) for c in counts for n in (4, 5, 6, 8, 10, 12) if n <= c // 2 or c == 2):
             index = Index(points[:count], centre, min(nearest, count))
             near = index.describe(sample)
             if sharing(near, index.describe(partners)) >= found:
@@ -90,8 +90,8 @@ def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector: str =
     ``component_id`` and is kept.
 
     Every vector is described by its nearest reference points and posted under each two of them,
-    so vectors meet only if they share two. The points' number grows with the root of the table,
-    from 256 to ``most_points``, which keeps lists short; :func:`fit_index` fits the rest on
+    so vectors meet only if they share two. There are about a quarter as many points as the root
+    of the table's length, 32 to ``most_points``, which keeps lists at some hundreds; :func:`fit_index` fits the rest on
     ``sample_rows`` vectors. Whoever meets is compared exactly, once, in the list of the first
     two points shared. Equal vectors are compared as one. A list longer than ``block`` is cut
     into blocks that are compared two by two, in tasks of bounded size. Only counts and one link
@@ -112,7 +112,7 @@ def near_duplicates(vectors: DataFrame, id_column: str = "vec_id", vector: str =
     by_size: dict[int, list] = {}
     for row in sample:
         by_size.setdefault(len(row.v), []).append(row.v)
-    count = 1 << min(most_points.bit_length() - 1, max(8, round(np.log2(1 + groups.count()) / 2)))
+    count = 1 << min(most_points.bit_length() - 1, max(5, round(np.log2(1 + groups.count()) / 2) - 2))
     indexes = {size: fit_index(unit(np.array(found, np.float64)), cosine, count) for size, found in by_size.items()}
 
     def post(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
