@@ -201,7 +201,8 @@ def frequency_cap_violations(events: DataFrame, ads: DataFrame, ad_sets: DataFra
 
     A cap of ``max_impressions`` per ``frequency_period`` units (DAY, WEEK, MONTH) is
     checked on calendar-aligned windows. Impressions are first counted per (ad set,
-    user, day); only those daily counts meet the caps.
+    user, day); only those daily counts meet the caps. A cap of any other unit cannot be
+    checked and gives one row without user, window and impressions.
     """
     imps = counted_events(events, start, end).where(
         (F.col("event_type") == "IMPRESSION") & F.col("user_id").isNotNull())
@@ -213,15 +214,16 @@ def frequency_cap_violations(events: DataFrame, ads: DataFrame, ad_sets: DataFra
         "ad_set_id", F.col("cap.frequency_unit").alias("frequency_unit"),
         F.col("cap.frequency_period").alias("frequency_period"),
         F.col("cap.max_impressions").alias("max_impressions")).where(
-        F.col("frequency_unit").isin("DAY", "WEEK", "MONTH")
-        & F.col("max_impressions").isNotNull()).distinct()
-    windows = daily.join(caps, "ad_set_id").withColumn(
+        F.col("max_impressions").isNotNull()).distinct()
+    known = F.coalesce(F.col("frequency_unit").isin("DAY", "WEEK", "MONTH"), F.lit(False))
+    windows = daily.join(caps.where(known), "ad_set_id").withColumn(
         "window_start", _window_start(F.col("day"), F.col("frequency_unit"),
                                       F.coalesce(F.col("frequency_period"), F.lit(1))))
     counted = windows.groupBy("ad_set_id", "user_id", "frequency_unit", "frequency_period",
                               "max_impressions", "window_start").agg(
         F.sum("n").alias("impressions"))
-    return counted.where(F.col("impressions") > F.col("max_impressions")).select(
+    exceeded = counted.where(F.col("impressions") > F.col("max_impressions"))
+    return exceeded.unionByName(caps.where(~known), allowMissingColumns=True).select(
         "ad_set_id", "user_id", "frequency_unit", F.col("frequency_period").cast("long"),
         F.col("max_impressions").cast("long"), "window_start",
         F.col("impressions").cast("long"))

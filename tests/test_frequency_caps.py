@@ -66,3 +66,15 @@ def test_violations_match_plain_count(spark, request, which):
     assert got == want
     if which == "sf01":
         assert {k[2] for k in want} >= {"WEEK", "MONTH"}
+
+
+def test_caps_that_cannot_be_checked_are_listed(spark, odd):
+    """A made-up ad set with an hourly cap, one without a unit, and one without a limit."""
+    start, end = report_bounds(None, None)
+    events, ads, ad_sets = (read_table(spark, odd, t) for t in ("ad_events", "ads", "ad_sets"))
+    made_up = ad_sets.limit(1).withColumns({"id": F.lit("hourly"), "frequency_caps": F.expr(
+        "array(struct('HOUR', 1L, 3L), struct(null, 2L, 5L), struct('HOUR', 1L, null))").cast(
+        ad_sets.schema["frequency_caps"].dataType)})
+    found = frequency_cap_violations(events, ads, ad_sets.union(made_up), start, end)
+    assert {tuple(r) for r in found.where("ad_set_id = 'hourly'").collect()} == {
+        ("hourly", None, "HOUR", 1, 3, None, None), ("hourly", None, None, 2, 5, None, None)}
