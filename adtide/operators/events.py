@@ -9,6 +9,7 @@ the log.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,15 +60,20 @@ def filter_report_range(events: DataFrame, start: _dt.date, end: _dt.date) -> Da
     return events.where(in_range(events["ts"], start, end))
 
 
-def counted_events(events: DataFrame, start: _dt.date | None = None,
-                   end: _dt.date | None = None) -> DataFrame:
+def counted_events(events: DataFrame, start: _dt.date | None = None, end: _dt.date | None = None,
+                   columns: Sequence[str] | None = None) -> DataFrame:
     """Clean, distinct events (optionally in a report range) with their UTC ``day``.
 
-    The range filter is applied to the raw scan first so it is pushed into Parquet.
+    The range filter is applied to the raw scan first so it is pushed into Parquet. With
+    ``columns``, only those are kept beside id and day: removing copies holds whole rows in
+    memory, and Spark can't drop unused columns there by itself.
     """
     if start is not None and end is not None:
         events = filter_report_range(events, start, end)
-    clean = dedupe_events(clean_events(events))
+    clean = clean_events(events)
+    if columns is not None:
+        return dedupe_events(clean.select("event_id", utc_day(clean["ts"]).alias("day"), *columns))
+    clean = dedupe_events(clean)
     return clean.withColumn("day", utc_day(clean["ts"]))
 
 

@@ -119,15 +119,16 @@ def account_daily_spend(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,
                         campaigns: DataFrame, ad_accounts: DataFrame, start: _dt.date,
                         end: _dt.date) -> DataFrame:
     """Spend, impressions and clicks per account and UTC day, in the account's currency."""
-    counted = counted_events(events, start, end)
+    counted = counted_events(events, start, end, ["ad_id", "event_type", "cost_micros"])
     per_ad = counted.groupBy("ad_id", "day").agg(
         F.coalesce(F.sum("cost_micros"), F.lit(0)).alias("cost_micros"),
         F.count_if(F.col("event_type") == "IMPRESSION").alias("impressions"),
         F.count_if(F.col("event_type") == "CLICK").alias("clicks"))
-    listed = ads.select(F.col("id").alias("ad_id")).distinct()
+    # The hierarchy holds exactly the listed ads. A semi join with them would be moved below the
+    # sums, where it gathers all events of an ad in one task.
     accounts = join_hierarchy(ads, ad_sets, campaigns).where(F.col("account_id").isNotNull()) \
         .select("ad_id", "account_id")
-    per_account = (per_ad.join(listed, "ad_id", "left_semi").join(accounts, "ad_id")
+    per_account = (per_ad.join(accounts, "ad_id")
                    .groupBy("account_id", "day")
                    .agg(F.sum("cost_micros").alias("cost_micros"),
                         F.sum("impressions").alias("impressions"),
