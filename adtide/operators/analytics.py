@@ -109,15 +109,16 @@ def conversion_funnel(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,
 def video_completion_rates(events: DataFrame, ads: DataFrame, start: _dt.date,
                            end: _dt.date) -> DataFrame:
     """Per listed ad: video impressions, starts and the share of starts reaching each quartile."""
-    video = counted_events(events, start, end).where(
+    video = counted_events(events, start, end, ["ad_id", "event_type", "is_video", "progress_pct"]).where(
         (F.col("event_type") == "IMPRESSION") & F.coalesce(F.col("is_video"), F.lit(False)))
     pct = F.col("progress_pct")
     per_ad = video.groupBy("ad_id").agg(
         F.count(F.lit(1)).alias("video_impressions"),
         F.count_if(pct.isNotNull()).alias("starts"),
         *[F.count_if(pct >= t).alias(f"_q{t}") for t in (25, 50, 75, 100)])
-    listed = ads.select(F.col("id").alias("ad_id")).distinct()
-    per_ad = per_ad.join(listed, "ad_id", "left_semi")
+    # Not a semi join: Spark would move that below the counts, where it gathers all events of an
+    # ad in one task.
+    per_ad = per_ad.join(ads.select(F.col("id").alias("ad_id")).distinct(), "ad_id")
 
     def rate(t: int) -> Column:
         return ratio(F.col(f"_q{t}"), F.col("starts")).cast("decimal(10,6)")

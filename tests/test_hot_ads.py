@@ -6,7 +6,7 @@ import datetime as _dt
 
 import pytest
 
-from adtide.operators import reports
+from adtide.operators import analytics, reports
 from adtide.schemas import AD_EVENT
 
 DAY = _dt.date(2025, 3, 1)
@@ -45,3 +45,10 @@ def test_account_spend_joins_sums_and_not_events(tables):
     assert "LeftSemi" not in _plan(found)
     assert [(r.account_id, r.currency_code, int(r.spend * 1_000_000), r.impressions, r.clicks)
             for r in found.collect()] == [("x", "EUR", 25, 5, 1)]
+
+
+def test_video_rates_join_counts_and_not_events(tables):
+    found = analytics.video_completion_rates(tables["events"], tables["ads"], DAY, DAY)
+    assert "LeftSemi" not in _plan(found)
+    assert {(r.ad_id, r.video_impressions, r.starts, float(r.midpoint_rate), float(r.completion_rate))
+            for r in found.collect()} == {("a1", 2, 2, 1, 0), ("a2", 3, 3, 1, 0)}
