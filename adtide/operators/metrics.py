@@ -33,6 +33,10 @@ AMOUNT_COLUMNS = ("products", "cost_micros", "revenue_micros")
 ADDITIVE_COLUMNS = COUNT_COLUMNS + AMOUNT_COLUMNS + ("events",)
 
 
+# Event columns that the amounts are computed from.
+AMOUNT_INPUTS = ("event_type", "cost_micros", "revenue_micros", "quantity", "progress_pct", "is_video")
+
+
 def _is(t: str) -> Column:
     return F.col("event_type") == F.lit(t)
 
@@ -69,6 +73,11 @@ def user_facts(counted: DataFrame, entity: str = "ad_id") -> DataFrame:
     return counted.groupBy(entity, "day", "user_id").agg(*event_amounts())
 
 
+def add_up(amounts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Sum additive amounts to one row per ``keys``. ``more`` aggregates go along."""
+    return amounts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ADDITIVE_COLUMNS], *more)
+
+
 def regroup(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Re-aggregate user facts to one row per (keys, user_id)."""
     return facts.groupBy(*keys, "user_id").agg(

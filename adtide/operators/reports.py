@@ -9,16 +9,17 @@ shuffle join from their measured size, and splits a skewed ad on the join.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtide.functions.time import day_start
+from adtide.functions.time import day_start, utc_day
 from adtide.operators.entities import ad_set_targeting_long, join_hierarchy, latest_by_key
 from adtide.operators.events import clean_events, counted_events, filter_report_range
 from adtide.operators.history import versions
-from adtide.operators.metrics import (ADDITIVE_COLUMNS, event_amounts, metric_columns, money, pack_stats,
-                                      ratio, regroup, rollup, user_facts)
+from adtide.operators.metrics import (ADDITIVE_COLUMNS, AMOUNT_INPUTS, add_up, event_amounts, metric_columns,
+                                      money, pack_stats, ratio, regroup, rollup, user_facts)
 
 REPORT_COLUMNS = ("entity_type", "entity_id", "entity_name", "entity_status", "start_time",
                   "end_time", "stats")
@@ -26,7 +27,19 @@ REPORT_COLUMNS = ("entity_type", "entity_id", "entity_name", "entity_status", "s
 
 def ad_facts(events: DataFrame, start: _dt.date | None, end: _dt.date | None) -> DataFrame:
     """Per-(ad, day, user) facts of counted events in the range (all events when None)."""
-    return user_facts(counted_events(events, start, end), "ad_id")
+    return user_facts(counted_events(events, start, end, ["ad_id", "user_id", *AMOUNT_INPUTS]), "ad_id")
+
+
+def ad_amounts(events: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Additive amounts of counted events in the range per (ad, day)."""
+    return counted_events(events, start, end, ["ad_id", *AMOUNT_INPUTS]).groupBy("ad_id", "day").agg(*event_amounts())
+
+
+def reached(events: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
+    """(ad_id, day, user_id) of impressions in the range. Rows repeat: copies of an event add no user."""
+    seen = clean_events(filter_report_range(events, start, end)).where(
+        (F.col("event_type") == "IMPRESSION") & F.col("user_id").isNotNull())
+    return seen.select("ad_id", utc_day(F.col("ts")).alias("day"), "user_id")
 
 
 def ad_to_ad_set(ads: DataFrame, ad_sets: DataFrame) -> DataFrame:
@@ -146,17 +159,27 @@ def targeting_performance(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,
                           end: _dt.date) -> DataFrame:
     """All 22 metrics for every value that an account's ad sets target, over the whole range.
 
-    Events are first summed per ad set and user, so a value that many ad sets share multiplies
-    those sums and not the log. A user counts once for a value, whatever ad set reached them.
+    Amounts are summed per ad set before they are multiplied by its values. A user counts once
+    for a value, whatever ad set reached them: each user's ad sets come together with the numbers
+    of their values, and every different number counts the user.
     """
     key = ["account_id", "dimension", "value"]
     owner = latest_by_key(ad_sets.select("id", "_account_id", "_fetched_at")).select(
         F.col("id").alias("ad_set_id"), F.col("_account_id").alias("account_id"))
     targeted = ad_set_targeting_long(ad_sets).join(owner, "ad_set_id")
-    facts = regroup(ad_facts(events, start, end).join(ad_to_ad_set(ads, ad_sets), "ad_id"), ["ad_set_id"])
-    sums = rollup(regroup(facts.join(targeted, "ad_set_id"), key), key)
-    rows = targeted.groupBy(*key).agg(F.count("*").alias("ad_sets")).join(sums, key, "left")
-    rows = rows.fillna(0, [c for c in sums.columns if c not in key])
+    order = Window.partitionBy("account_id").orderBy("dimension", "value")
+    values = targeted.groupBy(*key).agg(F.count("*").alias("ad_sets")).withColumn("number", F.row_number().over(order))
+    numbers = targeted.join(values, key).groupBy("account_id", "ad_set_id").agg(
+        F.array_sort(F.collect_list("number")).alias("numbers"))
+    by_ad = ad_to_ad_set(ads, ad_sets)
+    by_set = add_up(ad_amounts(events, start, end).join(by_ad, "ad_id"), ["ad_set_id"])
+    sums = add_up(by_set.join(targeted, "ad_set_id"), key)
+    reach = (reached(events, start, end).join(by_ad.join(numbers, "ad_set_id").select("ad_id", "account_id", "numbers"), "ad_id")
+             .groupBy("account_id", "user_id").agg(F.collect_set("numbers").alias("numbers"))
+             .select("account_id", F.explode(F.array_distinct(F.flatten("numbers"))).alias("number"))
+             .groupBy("account_id", "number").agg(F.count("*").alias("reach")))
+    rows = values.join(sums, key, "left").join(reach, ["account_id", "number"], "left")
+    rows = rows.fillna(0, [*ADDITIVE_COLUMNS, "reach"])
     return rows.select(*key, "ad_sets", pack_stats(metric_columns(rows)).alias("stats"))
 
 

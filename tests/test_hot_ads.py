@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 import pytest
 
 from adtide.operators import analytics, reports
+from adtide.operators.entities import TARGETING_ARRAYS
 from adtide.schemas import AD_EVENT
 
 DAY = _dt.date(2025, 3, 1)
@@ -52,3 +54,26 @@ def test_video_rates_join_counts_and_not_events(tables):
     assert "LeftSemi" not in _plan(found)
     assert {(r.ad_id, r.video_impressions, r.starts, float(r.midpoint_rate), float(r.completion_rate))
             for r in found.collect()} == {("a1", 2, 2, 1, 0), ("a2", 3, 3, 1, 0)}
+
+
+def _grouped_by_user(df) -> list[str]:
+    """Aggregations of the plan that make rows per user."""
+    return [line for line in _plan(df).split("\n") if re.search(r"Aggregate \[[^\]]*user_id", line)]
+
+
+def _stats(row) -> dict:
+    return {s.field_type: None if s.field_value is None else float(s.field_value) for s in row.stats}
+
+
+def test_targeting_makes_no_row_per_user_and_value(tables):
+    """Both ad sets target IOS and share user u, who counts once there."""
+    lists = ", ".join(f"{member}: array<string>" for _, member in TARGETING_ARRAYS)
+    targets = f"struct<{lists}, language: string, geo_targets: string, age_ranges: array<struct<min: bigint, max: bigint>>>"
+    values = tables["ads"].sparkSession.createDataFrame(
+        [("s1", {"genders": ["F"], "platforms": ["IOS"]}), ("s2", {"platforms": ["IOS", "WEB"]}),
+         ("s3", {"genders": ["X"]})], f"id string, targets {targets}")
+    ad_sets = values.selectExpr("*", f"timestamp '{NOON}' as _fetched_at", "'x' as _account_id")
+    found = reports.targeting_performance(tables["events"], tables["ads"], ad_sets, DAY, DAY)
+    assert not [line for line in _grouped_by_user(found) if "value#" in line.split("]")[0]]
+    assert {(r.dimension, r.value, r.ad_sets, _stats(r)["IMPRESSIONS"], _stats(r)["REACH"]) for r in found.collect()} == {
+        ("gender", "F", 1, 2, 1), ("platform", "IOS", 2, 5, 2), ("platform", "WEB", 1, 3, 2), ("gender", "X", 1, 0, 0)}
