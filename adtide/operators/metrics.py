@@ -2,13 +2,12 @@
 
 Plan shape, chosen for skewed logs (one ad or user may hold a large share of rows):
 
-1. ``user_facts`` aggregates distinct events to one row per (entity, day, user) with
-   every additive amount. It is a hash aggregation with a map-side partial step, so
-   a hot ad or the null user collapses to one row per input split before shuffling.
-2. ``rollup`` sums those rows to any grain. Because the rows are unique per user,
-   reach is a plain conditional count there, not a distinct count. For a coarser
-   grain (ad set, campaign), ``regroup`` first re-aggregates to (entity, day, user) so
-   a user seen on two ads of a campaign is one user of the campaign.
+1. Amounts are summed per ad and day, then to any coarser grain. Reach needs users, so it is
+   counted apart from narrow rows; a row of all amounts per user would be several times as
+   wide as an event, and there are almost as many.
+2. Where both are needed per user, ``user_facts`` aggregates distinct events to one row per
+   (entity, day, user) with every additive amount, and ``rollup`` sums those rows. Because the
+   rows are unique per user, reach is a plain conditional count there.
 3. Ratios come from the grain's own sums, never from summed ratios.
 
 Every step is a built-in expression; nothing leaves the JVM.
@@ -78,12 +77,6 @@ def add_up(amounts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     return amounts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ADDITIVE_COLUMNS], *more)
 
 
-def regroup(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Re-aggregate user facts to one row per (keys, user_id)."""
-    return facts.groupBy(*keys, "user_id").agg(
-        *[F.sum(c).alias(c) for c in ADDITIVE_COLUMNS])
-
-
 def rollup(facts: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """Sum per-user facts (unique per keys and user) to one row per ``keys``, with reach.
 

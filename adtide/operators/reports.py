@@ -1,9 +1,8 @@
 """Daily report builders at ad, ad set, campaign and account grain.
 
-All grains start from the same per-(ad, day, user) facts of counted events. The
-dimension joins happen after that pre-aggregation, on rows that are already far
-fewer than events; the planner (with adaptive execution) picks a broadcast or a
-shuffle join from their measured size, and splits a skewed ad on the join.
+All grains start from amounts per ad and day, and from the users that each ad reached. The
+dimension joins happen on those; the planner (with adaptive execution) picks a broadcast or
+a shuffle join from their measured size, and splits a skewed ad on the join.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtide.functions.time import day_start, utc_day
@@ -19,7 +18,7 @@ from adtide.operators.entities import ad_set_targeting_long, join_hierarchy, lat
 from adtide.operators.events import clean_events, counted_events, filter_report_range
 from adtide.operators.history import versions
 from adtide.operators.metrics import (ADDITIVE_COLUMNS, AMOUNT_INPUTS, add_up, event_amounts, metric_columns,
-                                      money, pack_stats, ratio, regroup, rollup, user_facts)
+                                      money, pack_stats, ratio, rollup, user_facts)
 
 REPORT_COLUMNS = ("entity_type", "entity_id", "entity_name", "entity_status", "start_time",
                   "end_time", "stats")
@@ -64,12 +63,18 @@ def ad_to_campaign(ads: DataFrame, ad_sets: DataFrame, campaigns: DataFrame) ->
             .select(F.col("id").alias("ad_id"), "campaign_id"))
 
 
-def grain_rollup(facts: DataFrame, mapping: DataFrame | None, entity: str) -> DataFrame:
-    """Sums per (entity, day) from ad facts, re-grouped through an ad → entity mapping."""
-    if mapping is None:
-        return rollup(facts, [entity, "day"])
-    mapped = facts.join(mapping, "ad_id").drop("ad_id")
-    return rollup(regroup(mapped, [entity, "day"]), [entity, "day"])
+def grain_sums(events: DataFrame, start: _dt.date, end: _dt.date, mapping: DataFrame | None,
+               keys: Sequence[str], *more: Column) -> DataFrame:
+    """Amounts and reach per ``keys``, through an ad → entity mapping if there is one.
+
+    ``more`` aggregates over the days go along.
+    """
+    amounts, seen = ad_amounts(events, start, end), reached(events, start, end)
+    if mapping is not None:
+        amounts = add_up(amounts.join(mapping, "ad_id"), keys, *more)
+        seen = seen.join(mapping, "ad_id")
+    reach = seen.select(*keys, "user_id").distinct().groupBy(*keys).agg(F.count("*").alias("reach"))
+    return amounts.join(reach, list(keys), "left").fillna(0, ["reach"])
 
 
 def _shape(sums: DataFrame, entity: str, entity_type: str, names: DataFrame) -> DataFrame:
@@ -95,14 +100,14 @@ def _names(df: DataFrame) -> DataFrame:
 def ad_daily_report(events: DataFrame, ads: DataFrame, start: _dt.date,
                     end: _dt.date) -> DataFrame:
     """All 22 metrics per listed ad and UTC day, with a ``day`` column for partitioning."""
-    sums = grain_rollup(ad_facts(events, start, end), None, "ad_id")
+    sums = grain_sums(events, start, end, None, ["ad_id", "day"])
     return _shape(sums, "ad_id", "AD", _names(ads))
 
 
 def ad_set_daily_report(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,
                         start: _dt.date, end: _dt.date) -> DataFrame:
     """All 22 metrics per ad set and UTC day; reach counts users across its ads."""
-    sums = grain_rollup(ad_facts(events, start, end), ad_to_ad_set(ads, ad_sets), "ad_set_id")
+    sums = grain_sums(events, start, end, ad_to_ad_set(ads, ad_sets), ["ad_set_id", "day"])
     return _shape(sums, "ad_set_id", "AD_SET", _names(ad_sets))
 
 
@@ -110,7 +115,7 @@ def campaign_daily_report(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,
                           campaigns: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
     """All 22 metrics per campaign and UTC day; reach counts users across its ads."""
     mapping = ad_to_campaign(ads, ad_sets, campaigns)
-    sums = grain_rollup(ad_facts(events, start, end), mapping, "campaign_id")
+    sums = grain_sums(events, start, end, mapping, ["campaign_id", "day"])
     return _shape(sums, "campaign_id", "CAMPAIGN", _names(campaigns))
 
 
@@ -118,12 +123,8 @@ def campaign_lifetime_totals(events: DataFrame, ads: DataFrame, ad_sets: DataFra
                              campaigns: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
     """All 22 metrics per campaign over the whole range at once, with its first and last day."""
     mapping = ad_to_campaign(ads, ad_sets, campaigns)
-    facts = ad_facts(events, start, end).join(mapping, "ad_id")
-    per_user = facts.groupBy("campaign_id", "user_id").agg(
-        *[F.sum(c).alias(c) for c in ADDITIVE_COLUMNS],
-        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    sums = rollup(per_user, ["campaign_id"], F.min("first_day").alias("first_day"),
-                  F.max("last_day").alias("last_day"))
+    sums = grain_sums(events, start, end, mapping, ["campaign_id"], F.min("day").alias("first_day"),
+                      F.max("day").alias("last_day"))
     return sums.select("campaign_id", "first_day", "last_day",
                        pack_stats(metric_columns(sums)).alias("stats"))
 

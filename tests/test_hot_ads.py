@@ -65,6 +65,16 @@ def _stats(row) -> dict:
     return {s.field_type: None if s.field_value is None else float(s.field_value) for s in row.stats}
 
 
+def test_campaign_report_keeps_no_amounts_per_user(tables):
+    """There are almost as many users of an ad and day as events, and amounts are many columns."""
+    names = ("events", "ads", "ad_sets", "campaigns")
+    found = reports.campaign_daily_report(*(tables[n] for n in names), DAY, DAY)
+    assert not [line for line in _grouped_by_user(found) if "sum(" in line]
+    (row,) = found.collect()
+    stats = _stats(row)
+    assert (row.entity_id, stats["IMPRESSIONS"], stats["CLICKS"], stats["REACH"]) == ("c", 5, 1, 2)
+
+
 def test_targeting_makes_no_row_per_user_and_value(tables):
     """Both ad sets target IOS and share user u, who counts once there."""
     lists = ", ".join(f"{member}: array<string>" for _, member in TARGETING_ARRAYS)
