@@ -18,8 +18,11 @@ import pyarrow as pa
 LITERAL_SCHEMA = ("account_id string, stream string, fetched_at timestamp, page_no int, "
                   "row_pos int, stat_pos int, field_type string, value_text string")
 
-_FIELDS = ("account_id", "stream", "fetched_at", "page_no", "row_pos", "stat_pos", "field_type",
-           "value_text")
+_PAGE_FIELDS = ("account_id", "stream", "fetched_at", "page_no")
+_FIELDS = (*_PAGE_FIELDS, "row_pos", "stat_pos", "field_type", "value_text")
+
+# Literals after which a result batch is handed on; the page that reaches it is finished first.
+BATCH_LITERALS = 10_000
 
 
 class _Number(str):
@@ -65,19 +68,16 @@ def literal_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ("row_pos", pa.int32()), ("stat_pos", pa.int32()), ("field_type", pa.string()),
         ("value_text", pa.string()),
     ])
+    out: dict[str, list] = {f: [] for f in _FIELDS}
     for batch in batches:
-        cols = batch.to_pydict()
-        out: dict[str, list] = {f: [] for f in _FIELDS}
-        for i, body in enumerate(cols["body"]):
-            if body is None:
-                continue
-            for row_pos, stat_pos, ft, text in stat_literals(body):
-                out["account_id"].append(cols["account_id"][i])
-                out["stream"].append(cols["stream"][i])
-                out["fetched_at"].append(cols["fetched_at"][i])
-                out["page_no"].append(cols["page_no"][i])
-                out["row_pos"].append(row_pos)
-                out["stat_pos"].append(stat_pos)
-                out["field_type"].append(ft)
-                out["value_text"].append(text)
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+        for i, body in enumerate(batch.column("body")):
+            # One page at a time: thousands of them decoded at once fill a worker's memory.
+            found = stat_literals(body.as_py()) if body.is_valid else []
+            for f in _PAGE_FIELDS:
+                out[f] += [batch.column(f)[i].as_py()] * len(found)
+            for f, values in zip(_FIELDS[len(_PAGE_FIELDS):], zip(*found)):
+                out[f] += values
+            if len(out["value_text"]) >= BATCH_LITERALS:
+                yield pa.RecordBatch.from_pydict(out, schema=schema)
+                out = {f: [] for f in _FIELDS}
+    yield pa.RecordBatch.from_pydict(out, schema=schema)

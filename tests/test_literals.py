@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as _dt
 import decimal
 
+import pyarrow as pa
+
 from adtide.plans.pages import exact_stat_values
 from adtide.schemas import API_PAGE
-from adtide.sources.literals import stat_literals
+from adtide.sources.literals import BATCH_LITERALS, literal_batches, stat_literals
 
 T0 = _dt.datetime(2026, 1, 2, tzinfo=_dt.timezone.utc)
 
@@ -55,3 +57,15 @@ def test_exact_values_and_overflow(spark):
         (0, 8): ("3", d(3), False),
         (2, 0): ("0", d(0), False),
     }
+
+
+def test_results_are_handed_on_in_small_batches():
+    """Pages come thousands at a time; their literals must not all be held at once."""
+    pages = 3 * BATCH_LITERALS // 9
+    batch = pa.RecordBatch.from_pydict({
+        "account_id": ["acc-1"] * pages, "stream": ["ads_daily_report"] * pages,
+        "fetched_at": pa.array([T0] * pages, pa.timestamp("us", tz="UTC")),
+        "page_no": pa.array(range(pages), pa.int32()), "body": [BODY] * pages})
+    found = list(literal_batches(iter([batch])))
+    assert max(b.num_rows for b in found) < BATCH_LITERALS + 9
+    assert [n for b in found for n in b["page_no"].to_pylist()] == [n for n in range(pages) for _ in range(9)]
