@@ -86,7 +86,9 @@ class Vocabulary:
         self.tokens = {i: t for t, i in ids.items()} | {i: t for t, i in self.special.items()}
         shown = byte_characters()
         self.byte_of = {c: b for b, c in enumerate(shown)}
-        self.steps = Tokenizer.from_str(text)
+        # Only its text rules are used; a second copy of the merges would fill each task's memory.
+        self.steps = Tokenizer.from_str(json.dumps(spec | {
+            "added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self.inner = np.array([ids[c] for c in shown], np.int32)
         self.last = np.array([ids[c + suffix] for c in shown], np.int32)
         pairs = [m if isinstance(m, list) else m.split(" ", 1) for m in model["merges"]]
@@ -104,12 +106,16 @@ class Vocabulary:
         np.minimum.at(first_use, left, np.arange(len(pairs)))
         np.minimum.at(first_use, right, np.arange(len(pairs)))
         self.one_by_one = first_use[made] < np.arange(len(pairs))
-        self.pair_texts = [(a, b) for a, b in pairs]
+        self.pairs = left.astype(np.int32), right.astype(np.int32)
         self.suffix = suffix
 
     def __reduce__(self):
         return Vocabulary, (self.text,)
 
+    def pair_texts(self) -> Iterable[tuple[str, str]]:
+        """Both symbols of every merge, in order of rank."""
+        return ((self.tokens[a], self.tokens[b]) for a, b in zip(*map(np.ndarray.tolist, self.pairs), strict=True))
+
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of symbols; a huge number where no merge exists."""
         key = left.astype(np.int64) * self.size + right

@@ -25,7 +25,7 @@ def sufficient_lookahead(vocabulary: bpe.Vocabulary) -> int:
     by_start: dict[str, int] = {}
     by_text: dict[str, int] = {}
     longest = 1
-    for left, right in vocabulary.pair_texts:
+    for left, right in vocabulary.pair_texts():
         text = left + right
         if vocabulary.suffix and text.endswith(vocabulary.suffix):
             text = text.removesuffix(vocabulary.suffix) + " "
@@ -127,6 +127,8 @@ class Decoder:
 
 #: Digests are fed so many pre-tokens at a time.
 _RUN = 4096
+#: Texts are encoded together up to so many characters.
+_CHARS = 500_000
 
 
 def round_trip(documents: DataFrame, vocabulary_path: str, text: str = "text",
@@ -154,8 +156,10 @@ def round_trip(documents: DataFrame, vocabulary_path: str, text: str = "text",
             vocabulary, lambda words: [shown(t.tolist()) for t in encoder.encode(words)],
             lambda i: shown([i]), (0, "", ""), most=300_000)
         for part in parts:
-            rows = []
-            for values, index, start, stop in table.batches(t.as_py() for t in part.column("text")):
+            done = 0
+            # Each run of texts is handed on before the next, so a large batch is never held twice.
+            for values, index, start, stop in table.batches((t.as_py() for t in part.column("text")), _CHARS):
+                rows = []
                 counts, ids, texts = (list(x) for x in zip(*values, strict=True)) if values else ([], [], [])
                 for a, b in zip(start.tolist(), stop.tolist(), strict=True):
                     of_ids, of_text, n, kept = hashlib.sha256(), hashlib.sha256(), 0, []
@@ -172,10 +176,10 @@ def round_trip(documents: DataFrame, vocabulary_path: str, text: str = "text",
                         of_text.update(decoded.encode())
                     rows.append((n, of_ids.hexdigest(), of_text.hexdigest())
                                 + ((np.concatenate(kept or [np.zeros(0, np.int32)]),) if keep_ids else ()))
-            columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("id"), *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))],
-                names)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").slice(done, len(rows)),
+                     *(pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True))], names)
+                done += len(rows)
 
     kinds = [pa.int64(), pa.string(), pa.string()] + [pa.list_(pa.int32())] * keep_ids
     names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * keep_ids

@@ -261,3 +261,19 @@ def test_empty_tables(documents, vocabulary_path):
                   mixing.mix(none, [5, 2, 1]), toxicity.scores(none, labels), quality.scores(none),
                   sharding.shards(none, {"length": F.col("n_chars")}, 8)):
         assert found.count() == 0 and found.columns[0] == "doc_id"
+
+
+def test_a_batch_is_encoded_in_runs(spark, vocabulary_path):
+    """Texts of one batch that are too long together to be encoded at once keep their own ids."""
+    texts = ["sun moon " * 40_000, "star", "sea " * 60_000 + "sky", None, "earth"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.ids for r in transducer.round_trip(rows, vocabulary_path, keep_ids=True).collect()}
+    encoder = Tokenizer.from_file(vocabulary_path)
+    assert found == {i: encoder.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
+def test_a_vocabulary_holds_its_merges_once(vocabulary_path):
+    """Every task has a copy of the vocabulary, and the library's own form is the largest part of it."""
+    vocabulary = bpe.read_vocabulary(vocabulary_path)
+    assert vocabulary.steps.get_vocab_size() == 0
+    assert len(list(vocabulary.pair_texts())) == len(vocabulary.made)
