@@ -69,7 +69,18 @@ def grain_sums(events: DataFrame, start: _dt.date, end: _dt.date, mapping: DataF
 
     ``more`` aggregates over the days go along.
     """
-    amounts, seen = ad_amounts(events, start, end), reached(events, start, end)
+    return _grain_sums(ad_amounts(events, start, end), reached(events, start, end), mapping, keys, *more)
+
+
+def distinct_event_sums(counted: DataFrame, mapping: DataFrame | None, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`grain_sums`, of counted events with their ``day`` that hold no copies."""
+    seen = counted.where((F.col("event_type") == "IMPRESSION") & F.col("user_id").isNotNull())
+    return _grain_sums(counted.groupBy("ad_id", "day").agg(*event_amounts()),
+                       seen.select("ad_id", "day", "user_id"), mapping, keys)
+
+
+def _grain_sums(amounts: DataFrame, seen: DataFrame, mapping: DataFrame | None, keys: Sequence[str],
+                *more: Column) -> DataFrame:
     if mapping is not None:
         amounts = add_up(amounts.join(mapping, "ad_id"), keys, *more)
         seen = seen.join(mapping, "ad_id")
@@ -77,18 +88,18 @@ def grain_sums(events: DataFrame, start: _dt.date, end: _dt.date, mapping: DataF
     return amounts.join(reach, list(keys), "left").fillna(0, ["reach"])
 
 
-def _shape(sums: DataFrame, entity: str, entity_type: str, names: DataFrame) -> DataFrame:
-    """Report rows: entity name and status from the latest record, stats packed."""
-    metrics = metric_columns(sums)
+def named(sums: DataFrame, entity: str, entity_type: str, entities: DataFrame) -> DataFrame:
+    """Sums per entity and day with the entity's type, and its name and status from the latest record."""
+    return (sums.withColumnRenamed(entity, "entity_id").join(_names(entities), "entity_id")
+            .withColumn("entity_type", F.lit(entity_type)))
+
+
+def report_rows(sums: DataFrame) -> DataFrame:
+    """Report rows of named sums. Packed stats are many times as wide, so rows are joined before."""
     start = day_start(sums["day"])
-    rows = sums.select(
-        F.col(entity).alias("entity_id"), sums["day"],
-        start.alias("start_time"),
-        (start + F.expr("INTERVAL 1 DAY")).alias("end_time"),
-        pack_stats(metrics).alias("stats"))
-    labelled = rows.join(names, "entity_id")
-    return labelled.select(F.lit(entity_type).alias("entity_type"), "entity_id", "entity_name",
-                           "entity_status", "start_time", "end_time", "stats", "day")
+    return sums.select("entity_type", "entity_id", "entity_name", "entity_status", start.alias("start_time"),
+                       (start + F.expr("INTERVAL 1 DAY")).alias("end_time"),
+                       pack_stats(metric_columns(sums)).alias("stats"), "day")
 
 
 def _names(df: DataFrame) -> DataFrame:
@@ -101,14 +112,14 @@ def ad_daily_report(events: DataFrame, ads: DataFrame, start: _dt.date,
                     end: _dt.date) -> DataFrame:
     """All 22 metrics per listed ad and UTC day, with a ``day`` column for partitioning."""
     sums = grain_sums(events, start, end, None, ["ad_id", "day"])
-    return _shape(sums, "ad_id", "AD", _names(ads))
+    return report_rows(named(sums, "ad_id", "AD", ads))
 
 
 def ad_set_daily_report(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,
                         start: _dt.date, end: _dt.date) -> DataFrame:
     """All 22 metrics per ad set and UTC day; reach counts users across its ads."""
     sums = grain_sums(events, start, end, ad_to_ad_set(ads, ad_sets), ["ad_set_id", "day"])
-    return _shape(sums, "ad_set_id", "AD_SET", _names(ad_sets))
+    return report_rows(named(sums, "ad_set_id", "AD_SET", ad_sets))
 
 
 def campaign_daily_report(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,
@@ -116,7 +127,7 @@ def campaign_daily_report(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,
     """All 22 metrics per campaign and UTC day; reach counts users across its ads."""
     mapping = ad_to_campaign(ads, ad_sets, campaigns)
     sums = grain_sums(events, start, end, mapping, ["campaign_id", "day"])
-    return _shape(sums, "campaign_id", "CAMPAIGN", _names(campaigns))
+    return report_rows(named(sums, "campaign_id", "CAMPAIGN", campaigns))
 
 
 def campaign_lifetime_totals(events: DataFrame, ads: DataFrame, ad_sets: DataFrame,

@@ -54,11 +54,11 @@ def _live(spark: SparkSession, folder: str, grain: str, job: str, out_root: str
     ad_sets = read_table(spark, folder, "ad_sets") if grain == "CAMPAIGN" else None
     campaigns = read_table(spark, folder, "campaigns") if grain == "CAMPAIGN" else None
     q = SR.start_live_report(spark, source_path(folder, "ad_events"), grain, ads, ad_sets,
-                             campaigns, f"{root}/events", f"{root}/report_versions",
-                             f"{root}/_checkpoint", start, end,
+                             campaigns, f"{root}/store", f"{root}/report_sums",
+                             f"{root}/_progress", start, end,
                              max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
-    return SR.current_report(spark, f"{root}/report_versions")
+    return SR.current_report(spark, f"{root}/report_sums")
 
 
 def stream_ad_daily_report(spark: SparkSession, folder: str, out_root: str | None = None,

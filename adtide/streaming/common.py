@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 from adtide.session import exists
 
+#: The batches that a job has finished, each with the run that wrote its rows.
+BATCHES = T.StructType([T.StructField("batch", T.LongType()), T.StructField("run", T.StringType())])
+
 
 def source_path(folder: str, name: str) -> str:
     """Streaming source for a table of an extract folder.

@@ -19,15 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from adtide.plans.load import QUARANTINE_COLUMNS, StagedExtract, table_columns
 from adtide.schemas import API_PAGE, STREAMS, table_schema
 from adtide.session import shared_dir
-from adtide.streaming.common import read_stored, read_stream
-
-_BATCHES = T.StructType([T.StructField("batch", T.LongType()), T.StructField("run", T.StringType())])
+from adtide.streaming.common import BATCHES, read_stored, read_stream
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, batch: int, out_root: str) -> None:
     """Decode a batch of pages into the tables under ``out_root``, unless that is done already."""
     batches = f"{out_root}/batches"
-    if not read_stored(spark, batches, _BATCHES).where(F.col("batch") == batch).isEmpty():
+    if not read_stored(spark, batches, BATCHES).where(F.col("batch") == batch).isEmpty():
         return
     run = uuid.uuid4().hex
     stage = StagedExtract(spark, pages, f"{out_root}/_decoded/{run}")
@@ -35,7 +33,7 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, batch: int, out_root: st
     tables["quarantine"] = stage.quarantine()
     for name, rows in tables.items():
         rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(f"{out_root}/{name}")
-    spark.createDataFrame([(batch, run)], _BATCHES).coalesce(1).write.mode("append").parquet(batches)
+    spark.createDataFrame([(batch, run)], BATCHES).coalesce(1).write.mode("append").parquet(batches)
 
 
 def start_page_ingest(spark: SparkSession, source: str, out_root: str, checkpoint: str,
@@ -53,7 +51,7 @@ def start_page_ingest(spark: SparkSession, source: str, out_root: str, checkpoin
 def ingested(spark: SparkSession, out_root: str, name: str) -> DataFrame:
     """What the finished batches put into one of the tables: a stream's, or ``quarantine``."""
     # One row per batch; Spark broadcasts them while they are few and then reads no other run.
-    done = read_stored(spark, f"{out_root}/batches", _BATCHES).select("run")
+    done = read_stored(spark, f"{out_root}/batches", BATCHES).select("run")
     rows = read_stored(spark, f"{out_root}/{name}", _stored_schema(name))
     return rows.join(done, "run", "left_semi").drop("run")
 
