@@ -6,10 +6,12 @@ import datetime as _dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtide.operators import analytics, reports
 from adtide.operators.entities import TARGETING_ARRAYS
 from adtide.schemas import AD_EVENT
+from adtide.streaming import reports as live
 
 DAY = _dt.date(2025, 3, 1)
 NOON = _dt.datetime(2025, 3, 1, 12, tzinfo=_dt.timezone.utc)
@@ -87,3 +89,24 @@ def test_targeting_makes_no_row_per_user_and_value(tables):
     assert not [line for line in _grouped_by_user(found) if "value#" in line.split("]")[0]]
     assert {(r.dimension, r.value, r.ad_sets, _stats(r)["IMPRESSIONS"], _stats(r)["REACH"]) for r in found.collect()} == {
         ("gender", "F", 1, 2, 1), ("platform", "IOS", 2, 5, 2), ("platform", "WEB", 1, 3, 2), ("gender", "X", 1, 0, 0)}
+
+
+def test_reports_are_joined_before_stats_are_packed(tables):
+    """Packed stats are many times as wide as the sums, and a join would shuffle and sort them."""
+    events, ads, ad_sets, campaigns, _ = tables.values()
+    named = ads.selectExpr("*", "id as name", "'ACTIVE' as status")
+    for found in (reports.ad_daily_report(events, named, DAY, DAY),
+                  reports.campaign_daily_report(events, ads, ad_sets, campaigns, DAY, DAY)):
+        plan = _plan(found)
+        assert "field_type" in plan[:plan.index("Join ")]
+        assert "field_type" not in plan[plan.index("Join "):]
+
+
+def test_copies_are_looked_for_after_events_are_dealt_out(tables):
+    """Else the task that reads a large file holds all of its events."""
+    counted = tables["events"].withColumn("day", F.to_date("ts"))
+    found = live.distinct_events(counted)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" in plan[:plan.index("Exchange")]
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
+    assert sorted(r.event_id for r in found.collect()) == [1, 2, 3, 4, 5, 6, 7]
